@@ -75,8 +75,11 @@ def heavy_ids(train: DataFrame, solve_col: str, max_group_rows: int) -> DataFram
     )
 
 
-def _accumulate(rank: int, base: np.ndarray):
-    """Arrow function: sorted (id, salt, n_salt, weight, factors) → solved or partial rows."""
+def _accumulate(rank: int, base: np.ndarray | None):
+    """Arrow function: sorted (id, salt, n_salt, weight, factors) → solved or partial rows.
+
+    With ``base`` None nothing is solved: every run is emitted as a partial system.
+    """
 
     def run(batches):
         cur = None  # (id, salt, n_salt)
@@ -137,13 +140,13 @@ def _accumulate(rank: int, base: np.ndarray):
                     acc_b += part_b
                     continue
                 if cur is not None:
-                    done.append((cur[0], cur[2] == 1, acc_a, acc_b))
+                    done.append((cur[0], cur[2] == 1 and base is not None, acc_a, acc_b))
                 cur = (key[0], key[1], int(n_salt[s]))
                 acc_a, acc_b = part_a, part_b
             if len(done) >= 1024:
                 yield flush()
         if cur is not None:
-            done.append((cur[0], cur[2] == 1, acc_a, acc_b))
+            done.append((cur[0], cur[2] == 1 and base is not None, acc_a, acc_b))
         last = flush()
         if last is not None:
             yield last
@@ -166,6 +169,30 @@ def _solve_heavy(rank: int, base: np.ndarray):
     return run
 
 
+def _salted(train: DataFrame, fixed_r: DataFrame, solve_col: str, fixed_col: str, heavy: DataFrame) -> DataFrame:
+    joined = train.select("user_id", "song_id", "weight").join(fixed_r, fixed_col)
+    n_salt = F.coalesce(F.col("n_salt"), F.lit(1))
+    salted = joined.join(F.broadcast(heavy), solve_col, "left").select(
+        F.col(solve_col).alias("id"),
+        n_salt.alias("n_salt"),
+        F.pmod(F.xxhash64(F.col(fixed_col)), n_salt).cast("int").alias("salt"),
+        "weight",
+        "factors",
+    )
+    return salted.repartition("id", "salt").sortWithinPartitions("id", "salt")
+
+
+def normal_equations(
+    train: DataFrame, fixed: DataFrame, side: str, rank: int = 40, max_group_rows: int = 2_000_000
+) -> DataFrame:
+    """Per id of ``side``: a = Σ r·f·fᵀ (rank² values, row-major) and b = Σ (1 + r)·f."""
+    solve_col, fixed_col = SIDES[side]
+    fixed_r = fixed.select(F.col("id").alias(fixed_col), head(F.col("factors"), rank).alias("factors"))
+    heavy = heavy_ids(train, solve_col, max_group_rows)
+    parts = _salted(train, fixed_r, solve_col, fixed_col, heavy).mapInArrow(_accumulate(rank, None), _STEP_SCHEMA)
+    return parts.groupBy("id").agg(vector_sum_agg(F.col("a")).alias("a"), vector_sum_agg(F.col("b")).alias("b"))
+
+
 def implicit_step(
     train: DataFrame,
     fixed: DataFrame,
@@ -188,15 +215,7 @@ def implicit_step(
     base = gramian(fixed_r, rank) + reg * np.eye(rank)
     if heavy is None:
         heavy = heavy_ids(train, solve_col, max_group_rows)
-    joined = train.select("user_id", "song_id", "weight").join(fixed_r, fixed_col)
-    salted = joined.join(F.broadcast(heavy), solve_col, "left").select(
-        F.col(solve_col).alias("id"),
-        F.coalesce(F.col("n_salt"), F.lit(1)).alias("n_salt"),
-        F.pmod(F.xxhash64(F.col(fixed_col)), F.coalesce(F.col("n_salt"), F.lit(1))).cast("int").alias("salt"),
-        "weight",
-        "factors",
-    )
-    ordered = salted.repartition("id", "salt").sortWithinPartitions("id", "salt")
+    ordered = _salted(train, fixed_r, solve_col, fixed_col, heavy)
     parts = ordered.mapInArrow(_accumulate(rank, base), _STEP_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK)
     light = parts.where(F.col("factors").isNotNull()).select("id", "factors")
     partial = (
