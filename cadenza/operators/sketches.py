@@ -55,7 +55,7 @@ def _approx_top(block, k: int, rank: int, candidates: int):
 
 
 def approx_similar(
-    song_factors: DataFrame, k: int, rank: int, dims: int = 16, candidates: int = 60, seed: int = 11
+    song_factors: DataFrame, k: int, rank: int, dims: int = 24, candidates: int = 100, seed: int = 11
 ) -> DataFrame:
     """Up to ``k`` similar songs per song (song_id, rank, similar_song_id, cosine)."""
     spark = song_factors.sparkSession

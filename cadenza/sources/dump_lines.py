@@ -101,3 +101,20 @@ def read_dump_folder(spark: SparkSession, folder: str) -> DataFrame:
         ).alias("seq"),
         F.col("value").alias("line"),
     )
+
+
+def ingest_dump_folder(spark: SparkSession, folder: str, shape: MatrixShape, out: str) -> tuple[DataFrame, DataFrame]:
+    """Read a folder of dump files; write and return (cells, quarantine).
+
+    Lines keep their load order through ``seq`` (file name, then position), and
+    a pair's latest line is the last one in that order.
+    """
+    lines = read_dump_folder(spark, folder)
+    validated = validate_dump_lines(lines, shape)
+    quarantine = validated.where(F.col("reason").isNotNull()).select(
+        "file_name", F.col("seq.block").alias("block"), F.col("seq.row").alias("row"), "line", "reason"
+    )
+    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
+    cells = latest_cells(validated, order_col="seq")
+    cells.write.mode("overwrite").parquet(f"{out}/cells")
+    return spark.read.parquet(f"{out}/cells"), spark.read.parquet(f"{out}/quarantine")
