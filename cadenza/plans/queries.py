@@ -526,7 +526,7 @@ def predicted_panel_ratings(spark: SparkSession, root: str) -> DataFrame:
     if len(song_ids) > n_songs:
         raise ValueError("panel songs exceed the catalogue")
     grid = ratings.select("user_id").distinct().select(
-        "user_id", F.explode(F.array(*[F.lit(int(s)) for s in song_ids])).cast("bigint").alias("song_id")
+        "user_id", F.explode(F.array(*[F.lit(int(s)).cast("bigint") for s in song_ids])).alias("song_id")
     )
     full = grid.join(cells, ["user_id", "song_id"], "left")
     scored = attach_factors(full, users, songs)
