@@ -42,10 +42,11 @@ def gram_vector(factors: DataFrame, rank: int, col: str = "factors") -> DataFram
     Each partition reduces its rows to one rank × rank partial in NumPy; the
     partials are summed by a JVM aggregate. Cost O(rows·rank²), output fixed.
     """
-    parts = factors.select(col).mapInArrow(
-        _partial_gram(col, rank), T.StructType([T.StructField("g", T.ArrayType(T.DoubleType()))])
-    )
-    return parts.agg(vector_sum_agg(F.col("g")).alias("g"))
+    schema = T.StructType([T.StructField("g", T.ArrayType(T.DoubleType()))])
+    parts = factors.select(col).mapInArrow(_partial_gram(col, rank), schema)
+    # One zero partial keeps the sum defined for a table without rows.
+    zero = factors.sparkSession.createDataFrame([([0.0] * (rank * rank),)], schema)
+    return parts.unionByName(zero).agg(vector_sum_agg(F.col("g")).alias("g"))
 
 
 def gramian(factors: DataFrame, rank: int, col: str = "factors") -> np.ndarray:
