@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cadenza.operators import interactions as ops
-from cadenza.operators.factors import implicit_objective, weighted_error
+from cadenza.operators.factors import errors_and_objective, weighted_error
 from cadenza.operators.implicit import heavy_ids, implicit_step
 from cadenza.operators.split import holdout_split
 from cadenza.operators.svd import svd_model
@@ -68,10 +68,8 @@ def _history_row(spark, state, t, split, users, songs, p: ImplicitParams) -> Non
     path = f"{state}/history/iteration={t}"
     if done(spark, path):
         return
-    err = {r["is_validation"]: r["error"] for r in weighted_error(split, users, songs).collect()}
-    train = split.where(~F.col("is_validation"))
-    obj = implicit_objective(train, users, songs, p.rank, p.reg)
-    row = [(t, float(err[False]), float(err[True]), obj)]
+    train_err, val_err, obj = errors_and_objective(split, users, songs, p.rank, p.reg)
+    row = [(t, train_err, val_err, obj)]
     spark.createDataFrame(row, HISTORY_SCHEMA).drop("iteration").coalesce(1).write.mode("overwrite").parquet(path)
 
 
