@@ -16,12 +16,12 @@ NAN_WORD = r"^(?i)nan$"
 
 def strip_blanks(c: Column) -> Column:
     """Remove leading and trailing spaces and carriage returns."""
-    return F.regexp_replace(c, r"^[ \r]+|[ \r]+$", "")
+    return F.btrim(c, F.lit(" \r"))
 
 
 def strip_spaces(c: Column) -> Column:
     """Remove leading and trailing spaces."""
-    return F.regexp_replace(c, r"^ +| +$", "")
+    return F.btrim(c, F.lit(" "))
 
 
 def is_digits(c: Column) -> Column:

@@ -77,12 +77,13 @@ def read_play_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def dump_figures(validated: DataFrame, shape: MatrixShape) -> DataFrame:
     """Fill and alpha of the dump's cells, with the source's figures over raw repeats."""
-    ok = validated.where(F.col("reason").isNull() & dump_lines.positive_count(F.col("plays")))
-    summary = ok.groupBy("user_id", "song_id").agg(
-        F.max_by("plays", "line_id").alias("plays"),
-        F.count("*").alias("n_lines"),
-        F.sum("plays").alias("sum_plays"),
+    keep = dump_lines.usable(validated)
+    grouped = validated.groupBy("user_id", "song_id").agg(
+        F.max_by(F.when(keep, F.col("plays")), F.when(keep, F.col("line_id"))).alias("plays"),
+        F.count(F.when(keep, 1)).alias("n_lines"),
+        F.sum(F.when(keep, F.col("plays"))).alias("sum_plays"),
     )
+    summary = grouped.where(F.col("n_lines") > 0)
     total = float(shape.total_cells)
     agg = summary.agg(
         F.count("*").alias("nonzero"),

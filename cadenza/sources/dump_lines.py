@@ -30,33 +30,52 @@ def validate_dump_lines(lines: DataFrame, shape: MatrixShape, line_col: str = "l
     ``reason`` is null for a well-formed line and otherwise names the first
     broken rule (see ``REASONS``). Ids stay 1-based. Zero, negative and NaN
     counts are well formed; callers drop them when building cells.
+
+    The work is staged in projections (split once, trim each field once, test
+    each rule once); Catalyst keeps a projection apart when merging it would
+    repeat a costly expression, so no regex or split runs twice per line.
     """
-    parts = F.split(F.col(line_col), "\t", -1)
-    f_user = strip_blanks(field(parts, 0))
-    f_song = strip_blanks(field(parts, 1))
-    f_count = strip_blanks(field(parts, 2))
-    # Digit strings too long for a long become null and fail the range rule.
-    user = F.when(is_digits(f_user), f_user.try_cast("bigint"))
-    song = F.when(is_digits(f_song), f_song.try_cast("bigint"))
-    plays = (
-        F.when(is_nan_word(f_count), F.lit(float("nan")))
-        .when(is_decimal(f_count), f_count.try_cast("double"))
+    cols = lines.columns
+    parts = lines.select(*cols, F.split(F.col(line_col), "\t", -1).alias("_parts"))
+    fields = parts.select(
+        *cols,
+        F.size("_parts").alias("_n"),
+        strip_blanks(field(F.col("_parts"), 0)).alias("_fu"),
+        strip_blanks(field(F.col("_parts"), 1)).alias("_fs"),
+        strip_blanks(field(F.col("_parts"), 2)).alias("_fc"),
     )
-    reason = (
-        F.when(F.size(parts) < 3, "fields")
-        .when(~is_digits(f_user), "user")
-        .when(~is_digits(f_song), "song")
-        .when(~(is_decimal(f_count) | is_nan_word(f_count)), "count")
-        .when(~_in_range(user, shape.n_users), "user_range")
-        .when(~_in_range(song, shape.n_songs), "song_range")
+    tests = fields.select(
+        *cols,
+        "_n",
+        "_fu",
+        "_fs",
+        "_fc",
+        is_digits(F.col("_fu")).alias("_ud"),
+        is_digits(F.col("_fs")).alias("_sd"),
+        is_decimal(F.col("_fc")).alias("_cd"),
+        is_nan_word(F.col("_fc")).alias("_cn"),
+    )
+    typed = tests.select(
+        *cols,
+        "_n",
+        "_ud",
+        "_sd",
+        "_cd",
+        "_cn",
+        # Digit strings too long for a long become null and fail the range rule.
+        F.when(F.col("_ud"), F.col("_fu").try_cast("bigint")).alias("user_id"),
+        F.when(F.col("_sd"), F.col("_fs").try_cast("bigint")).alias("song_id"),
+        F.when(F.col("_cn"), F.lit(float("nan"))).when(F.col("_cd"), F.col("_fc").try_cast("double")).alias("plays"),
     )
-    return lines.select(
-        "*",
-        user.alias("user_id"),
-        song.alias("song_id"),
-        plays.alias("plays"),
-        reason.alias("reason"),
+    reason = (
+        F.when(F.col("_n") < 3, "fields")
+        .when(~F.col("_ud"), "user")
+        .when(~F.col("_sd"), "song")
+        .when(~(F.col("_cd") | F.col("_cn")), "count")
+        .when(~_in_range(F.col("user_id"), shape.n_users), "user_range")
+        .when(~_in_range(F.col("song_id"), shape.n_songs), "song_range")
     )
+    return typed.select(*cols, "user_id", "song_id", "plays", reason.alias("reason"))
 
 
 def positive_count(plays: Column) -> Column:
@@ -75,12 +94,20 @@ def latest_cells(validated: DataFrame, order_col: str = "line_id") -> DataFrame:
     """One row per (user_id, song_id): the positive count of its latest line.
 
     A partial (map-side) ``max_by`` runs before the shuffle, so a hot pair or a
-    hot song costs one buffer per map task, not one row per line.
+    hot song costs one buffer per map task, not one row per line. The keep rule
+    sits inside the aggregate rather than in a filter: a filter would be pushed
+    below the validation projections and evaluate every rule a second time.
     """
-    keep = validated.where(F.col("reason").isNull() & positive_count(F.col("plays")))
-    return keep.groupBy("user_id", "song_id").agg(
-        F.max_by("plays", order_col).alias("plays")
+    keep = usable(validated)
+    cells = validated.groupBy("user_id", "song_id").agg(
+        F.max_by(F.when(keep, F.col("plays")), F.when(keep, F.col(order_col))).alias("plays")
     )
+    return cells.where(F.col("plays").isNotNull())
+
+
+def usable(validated: DataFrame) -> Column:
+    """A well-formed line with a usable positive count."""
+    return F.col("reason").isNull() & positive_count(F.col("plays"))
 
 
 def read_dump_folder(spark: SparkSession, folder: str) -> DataFrame:
