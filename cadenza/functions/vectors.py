@@ -59,13 +59,17 @@ def normal_factors(id_col: Column, rank: int, seed: int) -> Column:
     return F.transform(F.sequence(F.lit(0), F.lit(rank - 1)), draw)
 
 
-def sum_vectors(df: DataFrame, group_cols: list[str], vec: Column, size: int, name: str) -> DataFrame:
-    """Element-wise sum of a fixed-size vector per group, as ``size`` native sums.
-
-    Each sum is a codegen'd partial aggregate, so hot groups are combined on
-    the map side. Use for short vectors (a rank-K right-hand side).
+def sum_vectors(
+    df: DataFrame, group_cols: list[str], vec: Column, size: int, name: str, weight: Column | None = None
+) -> DataFrame:
+    """Element-wise sum of ``weight · vec`` per group, as ``size`` native sums.
+
+    Each sum is a codegen'd partial aggregate of ``vec[i] · weight``, so hot
+    groups are combined on the map side and no per-row array is built. Use for
+    short vectors (a rank-K right-hand side).
     """
-    parts = [F.sum(F.get(vec, i)).alias(f"_v{i}") for i in range(size)]
+    w = F.lit(1.0) if weight is None else weight
+    parts = [F.sum(F.get(vec, i) * w).alias(f"_v{i}") for i in range(size)]
     agg = df.groupBy(*group_cols).agg(*parts)
     return agg.select(*group_cols, F.array(*[F.col(f"_v{i}") for i in range(size)]).alias(name))
 

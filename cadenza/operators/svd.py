@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cadenza.functions.vectors import normal_factors, scale, sum_vectors, vector_sum_agg
+from cadenza.functions.vectors import normal_factors, sum_vectors, vector_sum_agg
 from cadenza.operators.factors import factor_matrix, gramian
 from cadenza.operators.implicit import list_column
 from cadenza.session import new_run_dir, save_table
@@ -132,7 +132,7 @@ def svd_model(
     v_rows = _song_rows(spark, v, present)
     songs = _song_rows(spark, v * sigma, present).select(F.col("song_id").alias("id"), F.col("v").alias("factors"))
     contrib = train.select("user_id", "song_id", "weight").join(F.broadcast(v_rows), "song_id")
-    sums = sum_vectors(contrib, ["user_id"], scale(F.col("v"), F.col("weight")), rank, "s")
+    sums = sum_vectors(contrib, ["user_id"], F.col("v"), rank, "s", F.col("weight"))
     inv_lit = F.array(*[F.lit(float(x)) for x in inv])
     users = sums.select(
         F.col("user_id").alias("id"), F.zip_with("s", inv_lit, lambda a, b: a * b).alias("factors")
@@ -161,14 +161,14 @@ def _times(df: DataFrame, key: str, col: str, m: np.ndarray) -> DataFrame:
     return df.select(key, col).mapInArrow(_right_multiply(m, col, col), schema)
 
 
-def _orthonormalize(df: DataFrame, key: str, col: str, width: int, path: str) -> tuple[DataFrame, int]:
-    """Make the columns of a tall table orthonormal (eigen-QR, applied twice).
+def _orthonormalize(df: DataFrame, key: str, col: str, width: int, path: str, passes: int = 1) -> tuple[DataFrame, int]:
+    """Make the columns of a tall table orthonormal (eigen-QR, ``passes`` times).
 
     Q = Y·V·Λ^(−1/2) from the eigendecomposition YᵀY = VΛVᵀ of an l × l Gram
     matrix; directions with a negligible eigenvalue are dropped, so a
     rank-deficient block shrinks instead of failing. Returns (Q, its width).
     """
-    for i in range(2):
+    for i in range(passes):
         g = gramian(df.select(F.col(col).alias("factors")), width)
         vals, vecs = np.linalg.eigh(g)
         keep = vals > 1e-12 * max(vals.max(), 1e-300)
@@ -183,7 +183,7 @@ def _multiply(cells: DataFrame, table: DataFrame, join_col: str, group_col: str,
     joined = cells.select("user_id", "song_id", "weight").join(
         table.select(F.col("id").alias(join_col), F.col("m")), join_col
     )
-    out = sum_vectors(joined, [group_col], scale(F.col("m"), F.col("weight")), width, "m")
+    out = sum_vectors(joined, [group_col], F.col("m"), width, "m", F.col("weight"))
     return out.select(F.col(group_col).alias("id"), "m")
 
 
@@ -192,7 +192,7 @@ def approx_svd(
     n_songs: int,
     rank: int = 40,
     oversample: int = 40,
-    power_iterations: int = 6,
+    power_iterations: int = 4,
     seed: int = 7,
     work: str | None = None,
 ) -> tuple[np.ndarray, DataFrame]:
@@ -207,7 +207,10 @@ def approx_svd(
     q, width = _orthonormalize(_multiply(train, omega, "song_id", "user_id", width), "id", "m", width, f"{work}/q0")
     for it in range(power_iterations):
         z, width = _orthonormalize(_multiply(train, q, "user_id", "song_id", width), "id", "m", width, f"{work}/z{it}")
-        q, width = _orthonormalize(_multiply(train, z, "song_id", "user_id", width), "id", "m", width, f"{work}/q{it + 1}")
+        last = 2 if it == power_iterations - 1 else 1
+        q, width = _orthonormalize(
+            _multiply(train, z, "song_id", "user_id", width), "id", "m", width, f"{work}/q{it + 1}", last
+        )
     z = save_table(_multiply(train, q, "user_id", "song_id", width), f"{work}/z")  # Z = RᵀQ, so B = Zᵀ
     bbt = gramian(z.select(F.col("m").alias("factors")), width)
     vals, vecs = np.linalg.eigh(bbt)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cadenza.functions.vectors import dot, head, scale, sum_vectors, zeros
+from cadenza.functions.vectors import dot, head, sum_vectors, zeros
 from cadenza.operators.factors import attach_factors, gramian, score_col
 from cadenza.session import save_table
 
@@ -69,7 +69,7 @@ def explicit_step(
     inv = np.linalg.inv(g + reg * n_fixed * np.eye(rank))
     f = fixed.select(F.col("id").alias(fixed_col), F.col("factors").alias("f"))
     joined = cells.where(F.col("rating") != 0).join(f, fixed_col)
-    rhs = sum_vectors(joined, [solve_col], scale(F.col("f"), F.col("rating")), rank, "b")
+    rhs = sum_vectors(joined, [solve_col], F.col("f"), rank, "b", F.col("rating"))
     solved = solve_ids.join(rhs.withColumnRenamed(solve_col, "id"), "id", "left")
     b = F.coalesce(F.col("b"), zeros(rank))
     return solved.select("id", _apply_matrix(b, inv).alias("factors"))
