@@ -586,3 +586,62 @@ def approx_play_quantiles(spark: SparkSession, root: str) -> DataFrame:
     row = cells.agg(F.percentile_approx("plays", qs, 10000).alias("v"))
     e = row.select(F.posexplode("v").alias("pos", "value_approx"))
     return e.select(F.element_at(F.array(*[F.lit(q) for q in qs]), F.col("pos") + 1).alias("q"), "value_approx")
+
+
+# ------------------------------------------------------------- model audits
+
+
+def svd_residual(spark: SparkSession, root: str) -> DataFrame:
+    """How much of the training matrix the rank-40 warm start captures.
+
+    ‖R − UΣVᵀ‖²_F = ‖R‖²_F − Σσ², so the residual needs only σ and one sum of
+    squared weights.
+    """
+    sigma = _svd(spark, root)[0]
+    train = _matrix(spark, root).split().where(~F.col("is_validation"))
+    total = F.coalesce(F.sum(F.col("weight") * F.col("weight")), F.lit(0.0))
+    captured = float(sum(float(s) ** 2 for s in sigma))
+    out = train.agg(total.alias("frobenius_sq"))
+    return out.select(
+        F.lit(len(sigma)).cast("int").alias("rank"),
+        "frobenius_sq",
+        F.lit(captured).alias("captured_sq"),
+        F.sqrt(F.greatest(F.col("frobenius_sq") - F.lit(captured), F.lit(0.0))).alias("residual"),
+        (F.lit(captured) / F.col("frobenius_sq")).alias("captured_share"),
+    )
+
+
+def recommendation_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue coverage and exposure inequality of the top-10 lists of the fitted model.
+
+    One row: listeners with a list, songs_recommended (distinct songs in any
+    list), coverage = songs_recommended / n_songs, and exposure_gini, the Gini
+    coefficient of per-song appearance counts over the whole catalogue (songs
+    never recommended count 0). Ties take their average sorted position, which
+    leaves the coefficient unchanged.
+    """
+    m = _matrix(spark, root)
+    n = m.shape.n_songs
+    recs = recommend_top_songs(spark, root)
+    per_song = recs.groupBy("song_id").agg(F.count("*").alias("x"))
+    counts = _catalogue(spark, n).withColumnRenamed("id", "song_id").join(per_song, "song_id", "left").select(
+        "song_id", F.coalesce("x", F.lit(0)).cast("double").alias("x")
+    )
+    ranked = rank_desc(counts, "x")
+    ties = counts.groupBy("x").agg(F.count("*").alias("m"))
+    pos = ranked.join(ties, "x").select(
+        "x", (F.lit(float(n)) - F.col("rank") + 1.0 - (F.col("m") - 1.0) / 2.0).alias("pos")
+    )
+    gini = pos.agg(
+        (F.sum((2.0 * F.col("pos") - n - 1.0) * F.col("x")) / (F.lit(float(n)) * F.sum("x"))).alias("exposure_gini")
+    )
+    summary = recs.agg(
+        F.countDistinct("user_id").alias("listeners"), F.countDistinct("song_id").alias("songs_recommended")
+    )
+    row_g = gini.first()["exposure_gini"]
+    return summary.select(
+        "listeners",
+        "songs_recommended",
+        (F.col("songs_recommended") / F.lit(float(n))).alias("coverage"),
+        F.lit(row_g).cast("double").alias("exposure_gini"),
+    )

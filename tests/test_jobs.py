@@ -80,3 +80,30 @@ def test_dump_audit_adds_up(spark, sf01):
         )
         total += r.lines
     assert total == duck(sf01).execute("SELECT count(*) FROM play_lines").fetchall()[0][0]
+
+
+def test_svd_residual_matches_numpy(spark, sf001):
+    import oracles
+
+    rt = oracles.split_matrices(sf001)[0]
+    s = np.linalg.svd(rt, compute_uv=False)
+    row = q.svd_residual(spark, sf001).first()
+    assert row.rank == 40
+    assert abs(row.frobenius_sq - np.sum(rt**2)) <= 1e-9 * np.sum(rt**2)
+    assert abs(row.residual - math.sqrt(np.sum(s[40:] ** 2))) <= 1e-6 * s[0]
+    assert abs(row.captured_share - np.sum(s[:40] ** 2) / np.sum(rt**2)) < 1e-9
+
+
+def test_recommendation_coverage_matches_its_lists(spark, sf001):
+    recs = q.recommend_top_songs(spark, sf001).collect()
+    n = 1000
+    counts = np.zeros(n)
+    for r in recs:
+        counts[r.song_id - 1] += 1
+    x = np.sort(counts)
+    gini = np.sum((2 * np.arange(1, n + 1) - n - 1) * x) / (n * x.sum())
+    row = q.recommendation_coverage(spark, sf001).first()
+    assert row.listeners == len({r.user_id for r in recs})
+    assert row.songs_recommended == int(np.count_nonzero(counts))
+    assert abs(row.coverage - np.count_nonzero(counts) / n) < 1e-12
+    assert abs(row.exposure_gini - gini) < 1e-9
