@@ -128,7 +128,8 @@ def implicit_objective(
 
 
 def errors_and_objective(
-    split: DataFrame, users: DataFrame, songs: DataFrame, rank: int, reg: float
+    split: DataFrame, users: DataFrame, songs: DataFrame, rank: int, reg: float,
+    grams: tuple[np.ndarray, np.ndarray] | None = None,
 ) -> tuple[float, float, float]:
     """(training error, validation error, implicit loss) from one pass over the cells.
 
@@ -147,7 +148,6 @@ def errors_and_objective(
         F.avg(F.when(val, err)).alias("validation"),
         F.coalesce(F.sum(F.when(~val, term)), F.lit(0.0)).alias("cell_term"),
     ).first()
-    gx = gramian(users, rank)
-    gy = gramian(songs, rank)
+    gx, gy = grams if grams is not None else (gramian(users, rank), gramian(songs, rank))
     obj = float(np.sum(gx * gy) + row["cell_term"] + reg * (np.trace(gx) + np.trace(gy)))
     return float(row["train"] or 0.0), float(row["validation"] or 0.0), obj

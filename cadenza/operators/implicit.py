@@ -202,17 +202,19 @@ def implicit_step(
     reg: float = 0.8,
     max_group_rows: int = 2_000_000,
     heavy: DataFrame | None = None,
+    gram: np.ndarray | None = None,
 ) -> DataFrame:
     """Solve every id of ``side`` ('song' or 'user') against the ``fixed`` factors.
 
     ``train`` has (user_id, song_id, weight); ``fixed`` has (id, factors) for the
-    other side, absent ids being zero. The result (id, factors) is written to
+    other side, absent ids being zero; ``gram`` may pass its FᵀF when already
+    known. The result (id, factors) is written to
     ``out_path`` and read back; ids without training cells have the zero vector
     and are absent.
     """
     solve_col, fixed_col = SIDES[side]
     fixed_r = fixed.select(F.col("id").alias(fixed_col), head(F.col("factors"), rank).alias("factors"))
-    base = gramian(fixed_r, rank) + reg * np.eye(rank)
+    base = (gramian(fixed_r, rank) if gram is None else gram) + reg * np.eye(rank)
     if heavy is None:
         heavy = heavy_ids(train, solve_col, max_group_rows)
     ordered = _salted(train, fixed_r, solve_col, fixed_col, heavy)

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cadenza.operators import interactions as ops
-from cadenza.operators.factors import errors_and_objective, weighted_error
+from cadenza.functions.vectors import head
+from cadenza.operators.factors import errors_and_objective, gramian, weighted_error
 from cadenza.operators.implicit import heavy_ids, implicit_step
 from cadenza.operators.split import holdout_split
 from cadenza.operators.svd import svd_model
@@ -64,11 +65,11 @@ def stage(spark: SparkSession, path: str, build) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _history_row(spark, state, t, split, users, songs, p: ImplicitParams) -> None:
+def _history_row(spark, state, t, split, users, songs, p: ImplicitParams, grams=None) -> None:
     path = f"{state}/history/iteration={t}"
     if done(spark, path):
         return
-    train_err, val_err, obj = errors_and_objective(split, users, songs, p.rank, p.reg)
+    train_err, val_err, obj = errors_and_objective(split, users, songs, p.rank, p.reg, grams)
     row = [(t, train_err, val_err, obj)]
     spark.createDataFrame(row, HISTORY_SCHEMA).drop("iteration").coalesce(1).write.mode("overwrite").parquet(path)
 
@@ -96,23 +97,35 @@ def run_iterations(
     heavy_song = heavy_ids(train, "song_id", p.max_group_rows).cache()
     heavy_user = heavy_ids(train, "user_id", p.max_group_rows).cache()
     users, songs = init_users, None
+    # Each Gram matrix serves twice: as a step's left-hand side and in the loss.
+    gram_users = None
     for t in range(1, p.iterations + 1):
         sp, up = f"{state}/iter_{t}/songs", f"{state}/iter_{t}/users"
         if done(spark, up):
             songs, users = spark.read.parquet(sp), spark.read.parquet(up)
+            gram_users = None
+            continue_row = True
         else:
+            continue_row = False
             if done(spark, sp):
                 songs = spark.read.parquet(sp)
             else:
+                if gram_users is None:
+                    gram_users = gramian(users.select("id", head(F.col("factors"), p.rank).alias("factors")), p.rank)
                 songs = implicit_step(
-                    train, users, "song", sp, p.rank, p.reg, p.max_group_rows, heavy=heavy_song
+                    train, users, "song", sp, p.rank, p.reg, p.max_group_rows, heavy=heavy_song, gram=gram_users
                 )
             if stop_after == ("song", t):
                 raise JobStopped(f"stopped after the song step of iteration {t}")
-            users = implicit_step(train, songs, "user", up, p.rank, p.reg, p.max_group_rows, heavy=heavy_user)
+            gram_songs = gramian(songs, p.rank)
+            users = implicit_step(
+                train, songs, "user", up, p.rank, p.reg, p.max_group_rows, heavy=heavy_user, gram=gram_songs
+            )
+            gram_users = gramian(users, p.rank)
             if stop_after == ("user", t):
                 raise JobStopped(f"stopped after the user step of iteration {t}")
-        _history_row(spark, state, t, split, users, songs, p)
+        grams = None if continue_row else (gram_users, gram_songs)
+        _history_row(spark, state, t, split, users, songs, p, grams)
     final_users = stage(spark, f"{state}/final/users", lambda: users)
     final_songs = stage(spark, f"{state}/final/songs", lambda: songs)
     return final_users, final_songs
