@@ -104,9 +104,9 @@ def run_iterations(
         if done(spark, up):
             songs, users = spark.read.parquet(sp), spark.read.parquet(up)
             gram_users = None
-            continue_row = True
+            resumed = True
         else:
-            continue_row = False
+            resumed = False
             if done(spark, sp):
                 songs = spark.read.parquet(sp)
             else:
@@ -124,7 +124,7 @@ def run_iterations(
             gram_users = gramian(users, p.rank)
             if stop_after == ("user", t):
                 raise JobStopped(f"stopped after the user step of iteration {t}")
-        grams = None if continue_row else (gram_users, gram_songs)
+        grams = None if resumed else (gram_users, gram_songs)
         _history_row(spark, state, t, split, users, songs, p, grams)
     final_users = stage(spark, f"{state}/final/users", lambda: users)
     final_songs = stage(spark, f"{state}/final/songs", lambda: songs)

@@ -17,13 +17,16 @@ from pyspark.sql import types as T
 from cadenza.functions.vectors import built_factors, head, normal_factors, zeros
 from cadenza.operators import interactions as ops
 from cadenza.operators.factors import (
+    attach_factors,
     gramian_table,
     implicit_objective,
     predict_pairs as score_pairs,
+    score_col,
     weighted_error as weighted_error_op,
 )
 from cadenza.operators.implicit import implicit_step, normal_equations as normal_equations_op
 from cadenza.operators.ranking import rank_desc
+from cadenza.operators.sketches import approx_similar
 from cadenza.operators.recommend import recommend, score_all, similar
 from cadenza.operators.svd import approx_svd, svd_model as svd_model_op, column_gram, top_singular
 from cadenza.plans import explicit_job, regression_job
@@ -360,8 +363,6 @@ def fit_implicit_factors(spark: SparkSession, root: str) -> DataFrame:
 def per_user_validation_error(spark: SparkSession, root: str) -> DataFrame:
     _, users, songs = _fitted(spark, root)
     val = _matrix(spark, root).split().where(F.col("is_validation"))
-    from cadenza.operators.factors import attach_factors, score_col
-
     scored = attach_factors(val.select("user_id", "song_id", "weight"), users, songs)
     err = (F.lit(1.0) + F.col("weight")) * F.pow(score_col() - F.lit(1.0), 2)
     return scored.groupBy("user_id").agg(F.count("*").alias("n_cells"), F.avg(err).alias("error"))
@@ -463,8 +464,6 @@ def approx_truncated_svd(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_similar_songs(spark: SparkSession, root: str) -> DataFrame:
-    from cadenza.operators.sketches import approx_similar
-
     _, _, songs = _fitted(spark, root)
     return approx_similar(songs, 10, RANK)
 
@@ -516,8 +515,6 @@ def explicit_user_step(spark: SparkSession, root: str) -> DataFrame:
 
 
 def predicted_panel_ratings(spark: SparkSession, root: str) -> DataFrame:
-    from cadenza.operators.factors import attach_factors, score_col
-
     _, users, songs, _, _ = _explicit(spark, root)
     ratings = table(spark, root, "song_ratings")
     cells = explicit_job.panel_cells(ratings)
