@@ -111,7 +111,7 @@ def matrix_stats(summary: DataFrame, shape: MatrixShape) -> DataFrame:
 
 
 def confidence_alpha(stats: DataFrame) -> DataFrame:
-    """alpha = zeros / total_plays, and the source's figure over raw repeats.
+    """alpha = zeros / total_plays, and the raw figure that counts every repeated report.
 
     With no cell there is no scale: the query fails instead of returning a row.
     """

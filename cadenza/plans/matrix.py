@@ -76,7 +76,7 @@ def read_play_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dump_figures(validated: DataFrame, shape: MatrixShape) -> DataFrame:
-    """Fill and alpha of the dump's cells, with the source's figures over raw repeats."""
+    """Fill and alpha of the dump's cells, with the raw figures that count every repeated line."""
     keep = dump_lines.usable(validated)
     grouped = validated.groupBy("user_id", "song_id").agg(
         F.max_by(F.when(keep, F.col("plays")), F.when(keep, F.col("line_id"))).alias("plays"),

@@ -1,4 +1,4 @@
-"""Least squares without intercept: gradient descent with the classic SGD defaults.
+"""Least squares without intercept: full-batch gradient descent with the defaults of Spark MLlib's LinearRegressionWithSGD.
 
 All passes over the points are one native aggregate: XᵀX, Xᵀy, yᵀy and n
 (the sufficient statistics, d² + d + 2 sums for d features). The recurrence
