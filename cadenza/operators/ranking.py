@@ -10,11 +10,12 @@ so a row's rank is 1 + the rows with a strictly larger value.
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cadenza.session import new_run_dir, save_table
+
 
 def _local_ranks(value_col: str):
     def run(batches):
@@ -62,7 +63,9 @@ def rank_desc(df: DataFrame, value_col: str, out_col: str = "rank") -> DataFrame
         list(df.schema.fields)
         + [T.StructField("_pid", T.IntegerType()), T.StructField("_local_rank", T.LongType())]
     )
-    local = ordered.mapInArrow(_local_ranks(value_col), schema).persist(StorageLevel.MEMORY_AND_DISK)
+    # Stored once, so the partition sizes and the ranks come from the same rows
+    # even if an executor is lost in between.
+    local = save_table(ordered.mapInArrow(_local_ranks(value_col), schema), new_run_dir(spark, "rank"))
     sizes = sorted((r["_pid"], r["n"]) for r in local.groupBy("_pid").agg(F.count("*").alias("n")).collect())
     offsets, total = [], 0
     for pid, n in sizes:
