@@ -7,10 +7,12 @@ whole subtree cannot use moves up to the siblings of its parent. A leaf reads it
 seeded order, new in each epoch, and takes the prefix that first reaches its budget.
 
 The prefix is found without sorting a leaf: tokens are summed over 4,096 ranges of the seeded
-hash, and only the documents of the range in which the budget ends are put in order.
+hash, and only the documents of the range in which the budget ends are put in order. What goes
+through Spark's driver, and to every executor, is a row for each leaf.
 
 Defined results: a null in a level of the tree is a node of its own, ``unknown``. Texts that are
-null or without a word have no tokens and are left out. Repeated rows count each time. An empty
+null or without a word have no tokens and are left out. Repeated rows count each time and enter
+an epoch together. An empty
 table gives an empty mix.
 """
 
@@ -22,10 +24,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from cadenza.session import new_run_dir, save_table
 from cadenza.sources.tables import table
 
 Path = tuple[str, ...]
-_RANGES = 4096
+_RANGE_BITS = 12
 
 
 def fill(budget: float, capacity: dict[Path, float], weight: dict[Path, float]) -> dict[Path, float]:
@@ -61,8 +64,8 @@ def leaf_budgets(tokens: dict[Path, int], budget: float, weights: dict[Path, flo
     return {leaf: given.get(leaf, 0.0) for leaf in tokens}
 
 
-def mix(docs: DataFrame, levels: dict[str, Column], share: float = 0.5, weights: dict[Path, float] | None = None, max_epochs: int = 2, seed: int = 11) -> DataFrame:
-    """Documents of the mix with their ``mix_path``, ``mix_tokens`` and ``mix_epoch`` (from 0).
+def mix(docs: DataFrame, levels: dict[str, Column], share: float = 0.5, weights: dict[Path, float] | None = None, max_epochs: int = 2, seed: int = 11, columns: list[str] | None = None) -> DataFrame:
+    """``columns`` of the mix's documents (all by default) with ``mix_path``, ``mix_tokens`` and ``mix_epoch`` (from 0).
 
     ``levels`` names the tree's levels from the top and says how to compute them; ``share`` is
     the budget as a part of all tokens. A document that several epochs read appears once for each.
@@ -71,26 +74,30 @@ def mix(docs: DataFrame, levels: dict[str, Column], share: float = 0.5, weights:
     path = F.array(*[F.coalesce(c.cast("string"), F.lit("unknown")) for c in levels.values()])
     words = F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long")
     key = F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.xxhash64("text"))
-    own = F.struct(*[c for c in docs.columns if c not in ("mix_path", "mix_tokens", "mix_epoch")])
+    own = F.struct(*[c for c in columns or docs.columns if c not in ("mix_path", "mix_tokens", "mix_epoch")])
     counted = docs.select(own.alias("doc"), key.alias("key"), path.alias("path"), words.alias("tokens")).where("tokens > 0")
+    counted = save_table(counted, new_run_dir(spark, "mix"))
     totals = {tuple(r["path"]): r["n"] for r in counted.groupBy("path").agg(F.sum("tokens").alias("n")).collect()}
     budgets = leaf_budgets(totals, share * sum(totals.values()), weights or {}, max_epochs)
+
+    def for_leaves(rows: list, schema: str) -> DataFrame:
+        return F.broadcast(spark.createDataFrame(rows, "path array<string>, " + schema))
+
     # The last epoch that a leaf begins is read up to a prefix; those before it are read in full.
     plan = [(list(leaf), int(b // totals[leaf]), float(b % totals[leaf])) for leaf, b in budgets.items() if b > 0]
-    leaves = spark.createDataFrame(plan, "path array<string>, full int, rest double")
-    order = F.xxhash64("key", "full", F.lit(seed))
-    last = counted.join(leaves, "path").withColumn("order", order).withColumn("range", F.pmod("order", F.lit(_RANGES)).cast("int"))
+    last = counted.join(for_leaves(plan, "full int, rest double"), "path").withColumn("order", F.xxhash64("key", "full", F.lit(seed)))
+    last = last.withColumn("range", F.shiftright("order", 64 - _RANGE_BITS))
     earlier = W.partitionBy("path").orderBy("range").rowsBetween(W.unboundedPreceding, -1)
     sums = last.groupBy("path", "range").agg(F.sum("tokens").alias("n"), F.first("rest").alias("rest"))
     ends = sums.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).where("before < rest and before + n >= rest")
-    ends = spark.createDataFrame(ends.select("path", "range", "before").collect(), "path array<string>, end int, before long")
-    last = last.join(ends, "path")
-    within = W.partitionBy("path").orderBy("order", "key").rowsBetween(W.unboundedPreceding, W.currentRow)
-    border = last.where("range = end").withColumn("upto", F.col("before") + F.sum("tokens").over(within)).where("upto - tokens < rest")
-    whole = counted.join(leaves.where("full > 0"), "path").withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("full") - 1)))
-    columns = ["doc.*", F.col("path").alias("mix_path"), F.col("tokens").alias("mix_tokens")]
-    parts = [part.select(*columns, F.col(epoch).alias("mix_epoch")) for part, epoch in ((last.where("range < end"), "full"), (border, "full"), (whole, "epoch"))]
-    return parts[0].union(parts[1]).union(parts[2])
+    ends = for_leaves(ends.select("path", "range", "before").collect(), "range long, before long")
+    within = W.partitionBy("path").orderBy("order").rowsBetween(W.unboundedPreceding, W.currentRow)
+    border = last.select("path", "range", "order", "tokens", "rest").join(ends, ["path", "range"]).withColumn("upto", F.col("before") + F.sum("tokens").over(within))
+    stops = for_leaves(border.where("upto - tokens < rest").groupBy("path").agg(F.max("order")).collect(), "stop long")
+    partial = F.when(F.col("order") <= F.col("stop"), F.array("full")).otherwise(F.array().cast("array<int>"))
+    whole = F.when(F.col("full") > 0, F.sequence(F.lit(0), F.col("full") - 1)).otherwise(F.array().cast("array<int>"))
+    chosen = last.join(stops, "path", "left").withColumn("epoch", F.explode(F.concat(whole, partial)))
+    return chosen.select("doc.*", F.col("path").alias("mix_path"), F.col("tokens").alias("mix_tokens"), F.col("epoch").alias("mix_epoch"))
 
 
 def document_levels() -> dict[str, Column]:
@@ -101,5 +108,5 @@ def document_levels() -> dict[str, Column]:
 
 def training_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The half-size mix of ``documents`` with equal weights at every node: which document is read in which epoch."""
-    chosen = mix(table(spark, folder, "documents").select("doc_id", "text", "lang", "source"), document_levels())
+    chosen = mix(table(spark, folder, "documents"), document_levels(), columns=["doc_id"])
     return chosen.select("doc_id", F.col("mix_path")[0].alias("domain"), F.col("mix_path")[1].alias("lang"), F.col("mix_path")[2].alias("source"), F.col("mix_epoch").alias("epoch"), F.col("mix_tokens").alias("tokens"))
