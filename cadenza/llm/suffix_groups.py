@@ -57,11 +57,11 @@ def suffix_array(symbols: Sequence[int]) -> list[int]:
                 place[other], place[p] = at, back
                 size[g] -= 1
                 moved[g] = moved.get(g, 0) + 1
+            begins = {g: g + size[g] for g in moved}
+            for g, count in moved.items():
+                size[begins[g]] = count
             for p in chosen:
-                g = group[p]
-                new = g + size[g]
-                group[p] = new
-                size[new] = moved[g]
+                group[p] = begins[group[p]]
     result, filled = [-1] * n, [0] * n
     placed = bytearray(n)
 
