@@ -181,6 +181,21 @@ def repeated_starts(blocks: np.ndarray, low: np.ndarray, high: np.ndarray, docum
     return found
 
 
+def may_repeat(cell: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+    """Whether a row shares, within its cell, the bytes on either side of the anchor that half of a string's rest would fill.
+
+    A string has 80 bytes besides its anchor, so 40 or more lie on one side of it.
+    """
+    kept = np.zeros(len(cell), bool)
+    for columns in (slice(5, 12), slice(10, 17)):
+        key = cell.astype(np.uint64)
+        for column in blocks[:, columns].T:
+            key = (key ^ (key >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + column
+        _, at, times = np.unique(key, return_inverse=True, return_counts=True)
+        kept |= times[at] > 1
+    return kept
+
+
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Batches arrive sorted by cell; whole cells are searched together, some thousand pieces at a time."""
 
@@ -191,7 +206,10 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         document = np.cumsum(np.r_[0, (np.diff(doc) != 0) | (np.diff(tag) != 0)])
         texts = rows.column("bytes").take(pa.array(by)).to_pylist()
         padded = b"".join((b"\0" * a + t).ljust(_BLOCKS * _BLOCK, b"\0") for a, t in zip(low.tolist(), texts))
-        starts = repeated_starts(np.frombuffer(padded, "<u8").reshape(-1, _BLOCKS), low, high, document, origin)
+        blocks = np.frombuffer(padded, "<u8").reshape(-1, _BLOCKS)
+        some = may_repeat(rows.column("cell").to_numpy()[by], blocks)
+        doc, tag, origin = doc[some], tag[some], origin[some]
+        starts = repeated_starts(blocks[some], low[some], high[some], document[some], origin)
         edge = np.diff(np.pad(starts, ((0, 0), (1, 1))).astype(np.int8), axis=1)
         row, begin = np.nonzero(edge == 1)
         end = np.nonzero(edge == -1)[1] - 1 + LENGTH
