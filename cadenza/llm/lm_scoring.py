@@ -44,6 +44,7 @@ _INPUTS = 4096  # frequency ranks with an embedding of their own
 _CLASSES, _SINGLE = 256, 224
 _WIDTH = 32
 _BATCH = 64
+_SCORED_AT_ONCE = 16  # windows whose values stay in a core's cache
 _COMMON_WORDS = 200_000
 _SHAPES = {"embed": (_INPUTS, _WIDTH), "place": (WINDOW, _WIDTH), "query": (_WIDTH, _WIDTH), "key": (_WIDTH, _WIDTH), "value": (_WIDTH, _WIDTH), "out": (_WIDTH, _CLASSES), "bias": (_CLASSES,)}
 _CAUSAL = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
@@ -78,13 +79,16 @@ def windows(ids: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=-1, keepdims=True))
-    return x / x.sum(axis=-1, keepdims=True)
+    x = x - x.max(axis=-1, keepdims=True)
+    np.exp(x, out=x)
+    x /= x.sum(axis=-1, keepdims=True)
+    return x
 
 
 def _attend(w: Weights, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
     x = w["embed"][inputs] + w["place"]
-    q, k, v = x @ w["query"], x @ w["key"], x @ w["value"]
+    flat = x.reshape(-1, _WIDTH)  # one large product is faster than one for each window
+    q, k, v = ((flat @ w[name]).reshape(x.shape) for name in ("query", "key", "value"))
     a = _softmax(q @ k.transpose(0, 2, 1) / np.float32(_WIDTH**0.5) + _CAUSAL)
     return x, q, k, v, a, x + a @ v
 
@@ -173,12 +177,14 @@ def text_scores(ids: list[np.ndarray], w: Weights, known: tuple[np.ndarray, np.n
     rank, of_class, within = known
     scores = np.zeros(len(ids))
     inputs, targets, use, owner = windows(ids)
-    for at in range(0, len(inputs), 256):
-        part = slice(at, at + 256)
+    for at in range(0, len(inputs), _SCORED_AT_ONCE):
+        part = slice(at, at + _SCORED_AT_ONCE)
         y = _attend(w, np.minimum(rank[inputs[part]], _INPUTS - 1))[-1][use[part]]
         logits, target = y @ w["out"] + w["bias"], targets[part][use[part]]
         top = logits.max(axis=1)
-        chosen = logits[np.arange(len(target)), of_class[target]] - top - np.log(np.exp(logits - top[:, None]).sum(axis=1))
+        chosen = logits[np.arange(len(target)), of_class[target]] - top
+        logits -= top[:, None]
+        chosen -= np.log(np.exp(logits, out=logits).sum(axis=1))
         scores += np.bincount(np.repeat(owner[part], use[part].sum(axis=1)), chosen + within[target], len(ids))
     return scores / np.log(10)
 
