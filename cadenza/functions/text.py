@@ -6,12 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ASCII digits only: Java's [0-9] never matches full-width or other digits.
-DIGITS = r"^[0-9]+$"
+DIGITS = r"^[0-9]+\z"
 # A decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent.
-DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# The same with at least one digit before the fraction.
+COUNT = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
 # Not-a-number in any letter case.
-NAN_WORD = r"^(?i)nan$"
+NAN_WORD = r"^(?i)nan\z"
 
 
 def strip_blanks(c: Column) -> Column:
@@ -19,17 +21,12 @@ def strip_blanks(c: Column) -> Column:
     return F.btrim(c, F.lit(" \r"))
 
 
-def strip_spaces(c: Column) -> Column:
-    """Remove leading and trailing spaces."""
-    return F.btrim(c, F.lit(" "))
-
-
 def is_digits(c: Column) -> Column:
     return F.coalesce(c.rlike(DIGITS), F.lit(False))
 
 
-def is_decimal(c: Column) -> Column:
-    return F.coalesce(c.rlike(DECIMAL), F.lit(False))
+def is_count(c: Column) -> Column:
+    return F.coalesce(c.rlike(COUNT), F.lit(False))
 
 
 def is_nan_word(c: Column) -> Column:

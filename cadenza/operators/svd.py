@@ -1,11 +1,12 @@
 """Truncated SVD of the training matrix R (listeners × songs, uncentred).
 
-Exact route, for catalogues up to a few thousand songs: RᵀR is accumulated on
+Exact route: for catalogues up to a few thousand songs RᵀR is accumulated on
 Spark (each listener's sparse row adds its outer product to a dense per-task
 accumulator; rows of the partial matrices are summed by a JVM vector
 aggregate), eigendecomposed on the driver (a fixed n_songs² summary), and the
 listener side is recovered by a join and a sum, U = R·V·Σ⁻¹. No pair of cells
-is ever emitted as a row.
+is ever emitted as a row. For wider catalogues σ and V come from Spark's own
+``computeSVD``, which forms no n_songs² matrix.
 
 Approximate route, for wide catalogues: randomized block subspace iteration
 (Halko, Martinsson and Tropp, 2011). Every product with R or Rᵀ is a join of
@@ -17,6 +18,8 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.mllib.linalg import Vectors
+from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +29,7 @@ from cadenza.operators.factors import factor_matrix, gramian
 from cadenza.operators.implicit import list_column
 from cadenza.session import new_run_dir, save_table
 
-MAX_EXACT_SONGS = 4096
+DENSE_GRAM_SONGS = 4096
 _ZERO_RTOL = 1e-6
 
 
@@ -72,8 +75,6 @@ def _partial_column_gram(n_songs: int):
 
 def column_gram(train: DataFrame, n_songs: int) -> np.ndarray:
     """RᵀR (n_songs × n_songs) for a catalogue small enough to hold densely."""
-    if n_songs > MAX_EXACT_SONGS:
-        raise ValueError(f"exact SVD holds n_songs² values; {n_songs} songs is too wide, use approx_svd")
     by_user = (
         train.select("user_id", "song_id", "weight")
         .repartition("user_id")
@@ -88,6 +89,17 @@ def column_gram(train: DataFrame, n_songs: int) -> np.ndarray:
     return g
 
 
+def wide_right_vectors(train: DataFrame, n_songs: int, rank: int) -> tuple[np.ndarray, np.ndarray]:
+    """σ and V by Lanczos iterations, which only multiply by RᵀR on Spark; the driver holds n_songs × rank values."""
+    row = F.collect_list(F.struct("song_id", "weight")).alias("cells")
+    listeners = train.groupBy("user_id").agg(row).select("cells").rdd
+    vectors = listeners.map(lambda r: Vectors.sparse(n_songs, {c["song_id"] - 1: c["weight"] for c in r["cells"]}))
+    found = RowMatrix(vectors, numCols=n_songs).computeSVD(rank, computeU=False, rCond=_ZERO_RTOL)
+    sigma, v = np.zeros(rank), np.zeros((n_songs, rank))
+    sigma[: len(found.s)], v[:, : len(found.s)] = found.s.toArray(), found.V.toArray()
+    return sigma, _fix_signs(v)
+
+
 def _fix_signs(v: np.ndarray) -> np.ndarray:
     """Make the largest-magnitude entry of each column positive."""
     pick = np.argmax(np.abs(v), axis=0)
@@ -125,13 +137,17 @@ def svd_model(
     spark = train.sparkSession
     if rank >= n_songs:
         raise ValueError("rank must be below the number of songs")
-    g = column_gram(train, n_songs)
-    sigma, v = top_singular(g, rank)
-    present = np.flatnonzero(np.diag(g) > 0)
+    if n_songs <= DENSE_GRAM_SONGS:
+        g = column_gram(train, n_songs)
+        sigma, v = top_singular(g, rank)
+        present = np.flatnonzero(np.diag(g) > 0)
+    else:
+        sigma, v = wide_right_vectors(train, n_songs, rank)
+        present = np.sort([r["song_id"] - 1 for r in train.where("weight != 0").select("song_id").distinct().collect()]).astype(int)
     inv = np.where(sigma > 0, 1.0 / np.where(sigma > 0, sigma, 1.0), 0.0)
     v_rows = _song_rows(spark, v, present)
     songs = _song_rows(spark, v * sigma, present).select(F.col("song_id").alias("id"), F.col("v").alias("factors"))
-    contrib = train.select("user_id", "song_id", "weight").join(F.broadcast(v_rows), "song_id")
+    contrib = train.select("user_id", "song_id", "weight").join(F.broadcast(v_rows) if n_songs * rank <= 8_000_000 else v_rows, "song_id")
     sums = sum_vectors(contrib, ["user_id"], F.col("v"), rank, "s", F.col("weight"))
     inv_lit = F.array(*[F.lit(float(x)) for x in inv])
     users = sums.select(

@@ -8,12 +8,13 @@ is written exactly once however often the job restarts.
 
 Layout: ``cells``, ``quarantine``, ``split``, ``svd/users``, ``svd/songs``,
 ``iter_<t>/songs``, ``iter_<t>/users``, ``history/iteration=<t>``,
-``final/users``, ``final/songs``.
+``final/iteration=<t>/users`` and ``songs``.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from cadenza.operators.svd import svd_model
 from cadenza.plans.matrix import dump_figures, read_play_lines
 from cadenza.session import path_exists, save_table
 from cadenza.sources import dump_lines
-from cadenza.sources.tables import matrix_shape
+from cadenza.sources.tables import matrix_shape, tables_stamp
 
 HISTORY_SCHEMA = T.StructType(
     [
@@ -65,6 +66,14 @@ def stage(spark: SparkSession, path: str, build) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def check_state(spark: SparkSession, state: str, p: ImplicitParams, source: str = "") -> None:
+    """Tie the folder ``state`` to its parameters and input. More iterations may continue a run; any other change is refused."""
+    wanted = json.dumps(asdict(replace(p, iterations=0)) | {"source": source}, sort_keys=True)
+    stored = stage(spark, f"{state}/parameters", lambda: spark.createDataFrame([(wanted,)], "parameters string")).first()[0]
+    if stored != wanted:
+        raise ValueError(f"{state} holds a run with other parameters or input; use a new folder")
+
+
 def _history_row(spark, state, t, split, users, songs, p: ImplicitParams, grams=None) -> None:
     path = f"{state}/history/iteration={t}"
     if done(spark, path):
@@ -74,11 +83,11 @@ def _history_row(spark, state, t, split, users, songs, p: ImplicitParams, grams=
     spark.createDataFrame(row, HISTORY_SCHEMA).drop("iteration").coalesce(1).write.mode("overwrite").parquet(path)
 
 
-def read_history(spark: SparkSession, state: str) -> DataFrame:
+def read_history(spark: SparkSession, state: str, iterations: int) -> DataFrame:
     h = spark.read.schema(
         T.StructType(HISTORY_SCHEMA.fields[1:] + [T.StructField("iteration", T.IntegerType())])
     ).parquet(f"{state}/history")
-    return h.select(*[f.name for f in HISTORY_SCHEMA.fields]).orderBy("iteration")
+    return h.where(F.col("iteration") <= iterations).select(*[f.name for f in HISTORY_SCHEMA.fields]).orderBy("iteration")
 
 
 def run_iterations(
@@ -126,8 +135,8 @@ def run_iterations(
                 raise JobStopped(f"stopped after the user step of iteration {t}")
         grams = None if resumed else (gram_users, gram_songs)
         _history_row(spark, state, t, split, users, songs, p, grams)
-    final_users = stage(spark, f"{state}/final/users", lambda: users)
-    final_songs = stage(spark, f"{state}/final/songs", lambda: songs)
+    final_users = stage(spark, f"{state}/final/iteration={p.iterations}/users", lambda: users)
+    final_songs = stage(spark, f"{state}/final/iteration={p.iterations}/songs", lambda: songs)
     return final_users, final_songs
 
 
@@ -139,9 +148,10 @@ def fit_implicit(
     p: ImplicitParams = ImplicitParams(),
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Implicit ALS from given starting user factors: (history, users, songs)."""
+    check_state(spark, state, p)
     stored = stage(spark, f"{state}/split", lambda: split)
     users, songs = run_iterations(spark, stored, init_users, state, p)
-    return read_history(spark, state), users, songs
+    return read_history(spark, state, p.iterations), users, songs
 
 
 def load_dump(spark: SparkSession, root: str, state: str):
@@ -166,6 +176,7 @@ def svd_implicit_training(
     Returns the history: row 0 is the SVD model (training error only), rows
     1..iterations the model after each iteration.
     """
+    check_state(spark, state, p, tables_stamp(spark, root))
     shape, validated, cells = load_dump(spark, root, state)
 
     def build_split():
@@ -191,4 +202,4 @@ def svd_implicit_training(
             1
         ).write.mode("overwrite").parquet(row0)
     run_iterations(spark, split, svd_users, state, p, stop_after)
-    return read_history(spark, state)
+    return read_history(spark, state, p.iterations)

@@ -28,19 +28,20 @@ from cadenza.operators.implicit import implicit_step, normal_equations as normal
 from cadenza.operators.ranking import rank_desc
 from cadenza.operators.sketches import approx_similar
 from cadenza.operators.recommend import recommend, score_all, similar
-from cadenza.operators.svd import approx_svd, svd_model as svd_model_op, column_gram, top_singular
+from cadenza.operators.svd import approx_svd, svd_model as svd_model_op
 from cadenza.plans import explicit_job, regression_job
 from cadenza.plans.implicit_job import (
     ImplicitParams,
     JobStopped,
     fit_implicit as fit_implicit_job,
     load_dump,
+    load_dump,
     svd_implicit_training as svd_job,
 )
 from cadenza.plans.matrix import Matrix, dump_figures, matrix_from_reports, read_play_lines
 from cadenza.session import new_run_dir, save_table
 from cadenza.sources import dump_lines, numeric_lines
-from cadenza.sources.tables import matrix_shape, table
+from cadenza.sources.tables import matrix_shape, table, tables_stamp
 
 RANK = 40
 BUILT_RANK_EXPLICIT = 10
@@ -49,7 +50,7 @@ _memo: dict = {}
 
 
 def _matrix(spark: SparkSession, root: str) -> Matrix:
-    key = ("matrix", id(spark), root)
+    key = ("matrix", spark.sparkContext.applicationId, tables_stamp(spark, root))
     if key not in _memo:
         _memo[key] = matrix_from_reports(spark, root)
     return _memo[key]
@@ -143,7 +144,8 @@ def _validated_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_play_lines(spark: SparkSession, root: str) -> DataFrame:
-    return dump_lines.latest_cells(_validated_lines(spark, root))
+    """Cells of the dump lines; writes them and the rejected lines as the tables ``cells`` and ``quarantine`` of a new run folder."""
+    return load_dump(spark, root, new_run_dir(spark, "play-lines"))[2]
 
 
 def quarantine_play_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -226,7 +228,7 @@ def regression_mse(spark: SparkSession, root: str, weights: list[float] | None =
 
 
 def _gd(spark: SparkSession, root: str):
-    key = ("gd", id(spark), root)
+    key = ("gd", spark.sparkContext.applicationId, tables_stamp(spark, root))
     if key not in _memo:
         points = _points(spark, root).cache()
         _memo[key] = (points, regression_job.gradient_descent(points, N_FEATURES))
@@ -237,6 +239,7 @@ def linear_regression_training(spark: SparkSession, root: str) -> DataFrame:
     points, steps = _gd(spark, root)
     t, w, _, _, _ = steps[-1]
     run = new_run_dir(spark, "linear-regression")
+    save_table(quarantine_regression_lines(spark, root), run + "/quarantine")
     mse = regression_job.mse(points, w).first()["mse"]
     model = spark.createDataFrame([([float(x) for x in w], t, mse)], "weights array<double>, steps int, mse double")
     return save_table(model, run + "/model")
@@ -330,7 +333,7 @@ def implicit_user_step(spark: SparkSession, root: str) -> DataFrame:
 
 def _fitted(spark: SparkSession, root: str, start: str = "stored", seed: int = 42):
     """(history, users, songs) of implicit ALS from the stored or a random start."""
-    key = ("fit", id(spark), root, start, seed)
+    key = ("fit", spark.sparkContext.applicationId, tables_stamp(spark, root), start, seed)
     if key not in _memo:
         m = _matrix(spark, root)
         if start == "stored":
@@ -415,7 +418,7 @@ def fold_in_listeners(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _svd(spark: SparkSession, root: str):
-    key = ("svd", id(spark), root)
+    key = ("svd", spark.sparkContext.applicationId, tables_stamp(spark, root))
     if key not in _memo:
         m = _matrix(spark, root)
         train = m.split().where(~F.col("is_validation")).select("user_id", "song_id", "weight")
@@ -489,7 +492,7 @@ def resume_svd_implicit_training(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _explicit(spark: SparkSession, root: str):
-    key = ("explicit", id(spark), root)
+    key = ("explicit", spark.sparkContext.applicationId, tables_stamp(spark, root))
     if key not in _memo:
         ratings = table(spark, root, "song_ratings")
         stored = table(spark, root, "user_start_factors")
@@ -519,9 +522,6 @@ def predicted_panel_ratings(spark: SparkSession, root: str) -> DataFrame:
     ratings = table(spark, root, "song_ratings")
     cells = explicit_job.panel_cells(ratings)
     song_ids = sorted(r[0] for r in ratings.select("song_id").distinct().collect())
-    n_songs = matrix_shape(spark, root).n_songs
-    if len(song_ids) > n_songs:
-        raise ValueError("panel songs exceed the catalogue")
     grid = ratings.select("user_id").distinct().select(
         "user_id", F.explode(F.array(*[F.lit(int(s)).cast("bigint") for s in song_ids])).alias("song_id")
     )

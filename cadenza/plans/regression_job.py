@@ -1,15 +1,13 @@
 """Least squares without intercept: full-batch gradient descent with the defaults of Spark MLlib's LinearRegressionWithSGD.
 
-All passes over the points are one native aggregate: XᵀX, Xᵀy, yᵀy and n
-(the sufficient statistics, d² + d + 2 sums for d features). The recurrence
+XᵀX, Xᵀy, yᵀy and n come from one pass over the points: every partition adds up
+a Gram matrix, and the partial ones are summed. The recurrence
 
     w_0 = 0,   w_t = w_{t−1} − (step/√t)·(XᵀX·w_{t−1} − Xᵀy)/n
 
 then runs on the driver on a d × d summary: it is the full-batch gradient
 exactly, at the cost of one scan instead of one per step. Stop after
 ``iterations`` steps, or from step 2 once ‖w_t − w_{t−1}‖ < tol·max(‖w_t‖, 1).
-Wider feature sets than ``MAX_GRAM_FEATURES`` take one gradient aggregate per
-step instead.
 """
 
 from __future__ import annotations
@@ -21,56 +19,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.functions.vectors import dot
-
-MAX_GRAM_FEATURES = 512
+from cadenza.operators.factors import gramian
 
 
 def sufficient_stats(points: DataFrame, d: int):
-    """(XᵀX, Xᵀy, yᵀy, n) of the points, from one aggregate."""
-    f = F.col("features")
-    exprs = [F.sum(F.get(f, i) * F.get(f, j)).alias(f"g{i}_{j}") for i in range(d) for j in range(i, d)]
-    exprs += [F.sum(F.get(f, i) * F.col("label")).alias(f"b{i}") for i in range(d)]
-    exprs += [F.sum(F.col("label") * F.col("label")).alias("yy"), F.count("*").alias("n")]
-    row = points.agg(*exprs).first()
-    n = int(row["n"])
-    g = np.zeros((d, d))
-    b = np.zeros(d)
-    if n:
-        for i in range(d):
-            b[i] = row[f"b{i}"]
-            for j in range(i, d):
-                g[i, j] = g[j, i] = row[f"g{i}_{j}"]
-    return g, b, float(row["yy"] or 0.0), n
-
-
-def _gradient(points: DataFrame, w: np.ndarray) -> tuple[np.ndarray, int]:
-    wl = F.array(*[F.lit(float(x)) for x in w])
-    resid = dot(F.col("features"), wl) - F.col("label")
-    d = len(w)
-    row = points.agg(*[F.sum(resid * F.get("features", i)).alias(f"g{i}") for i in range(d)], F.count("*")).first()
-    return np.array([row[f"g{i}"] or 0.0 for i in range(d)]), int(row[d])
+    """(XᵀX, Xᵀy, yᵀy, n) of the points: the Gram matrix of the features with the label and a one behind them."""
+    rows = points.select(F.concat("features", F.array(F.col("label"), F.lit(1.0))).alias("factors"))
+    g = gramian(rows, d + 2)
+    return g[:d, :d], g[:d, d], float(g[d, d]), int(round(g[d + 1, d + 1]))
 
 
 def gradient_descent(points: DataFrame, d: int, iterations: int = 100, step: float = 1.0, tol: float = 1e-3):
     """Every step as (t, w_t, step_size, delta, mse). Raises if the weights diverge."""
-    use_gram = d <= MAX_GRAM_FEATURES
-    if use_gram:
-        g, b, yy, n = sufficient_stats(points, d)
-    else:
-        n = points.count()
+    g, b, yy, n = sufficient_stats(points, d)
     if n == 0:
         raise ValueError("no points to fit")
     w = np.zeros(d)
     steps = []
     for t in range(1, iterations + 1):
-        grad = (g @ w - b) / n if use_gram else _gradient(points, w)[0] / n
+        grad = (g @ w - b) / n
         size = step / math.sqrt(t)
         new = w - size * grad
         if not np.all(np.isfinite(new)):
             raise ArithmeticError(f"gradient descent diverged at step {t}; scale the features")
         delta = float(np.linalg.norm(new - w))
         w = new
-        mse = float((w @ g @ w - 2 * w @ b + yy) / n) if use_gram else None
+        mse = float((w @ g @ w - 2 * w @ b + yy) / n)
         steps.append((t, w.copy(), size, delta, mse))
         if t >= 2 and delta < tol * max(float(np.linalg.norm(w)), 1.0):
             break

@@ -8,6 +8,7 @@ checkpoint directory, so ``DataFrame.checkpoint()`` works as well.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +55,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath))
 
 
+def folder_stamp(spark: SparkSession, path: str) -> str:
+    """Digest of the names, sizes and modification times of the entries of ``path``."""
+    fs, jpath = _hadoop_fs(spark, path)
+    entries = sorted((str(s.getPath().getName()), s.getLen(), s.getModificationTime()) for s in fs.listStatus(jpath))
+    return hashlib.sha256(repr(entries).encode()).hexdigest()
+
+
 def save_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as parquet at ``path`` and return a DataFrame reading it back.
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cadenza.functions.text import field, is_decimal, is_digits, is_nan_word, strip_blanks
+from cadenza.functions.text import field, is_count, is_digits, is_nan_word, strip_blanks
 from cadenza.sources.tables import MatrixShape
 
 # Reasons a dump line is quarantined, in the order the rules are checked.
@@ -52,7 +52,7 @@ def validate_dump_lines(lines: DataFrame, shape: MatrixShape, line_col: str = "l
         "_fc",
         is_digits(F.col("_fu")).alias("_ud"),
         is_digits(F.col("_fs")).alias("_sd"),
-        is_decimal(F.col("_fc")).alias("_cd"),
+        is_count(F.col("_fc")).alias("_cd"),
         is_nan_word(F.col("_fc")).alias("_cn"),
     )
     typed = tests.select(

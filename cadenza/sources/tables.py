@@ -7,12 +7,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadenza.session import folder_stamp
+
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The parquet table ``name`` stored under the folder ``root``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def tables_stamp(spark: SparkSession, root: str) -> str:
+    """Changes whenever a table under ``root`` is replaced."""
+    return f"{root.rstrip('/')} {folder_stamp(spark, root)}"
+
+
 def stream_path(root: str, name: str) -> str:
     """A path a file stream source accepts for the stored table ``name``.
 
