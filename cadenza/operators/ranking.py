@@ -1,78 +1,33 @@
 """Global competition rank (SQL ``rank()``) without a one-partition window.
 
-A window with no PARTITION BY moves every row to one task. Instead the rows
-are range-partitioned on the ranking value, ranked locally in each sorted
-partition by a streaming Arrow function, and shifted by the number of rows in
-the partitions before it. Equal values never straddle two range partitions,
-so a row's rank is 1 + the rows with a strictly larger value.
+A window with no PARTITION BY moves every row to one task, and so do many tied rows
+under range partitioning. Here the rows are counted per distinct value first. The
+values are range-partitioned and summed up in order, each partition shifted by the rows
+of those before it, and the ranks are joined back to the rows by value.
 """
 
 from __future__ import annotations
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cadenza.session import new_run_dir, save_table
 
 
-def _local_ranks(value_col: str):
-    def run(batches):
-        from pyspark import TaskContext
-
-        import numpy as np
-
-        pid = TaskContext.get().partitionId()
-        seen = 0
-        last = None
-        last_rank = 0
-        for batch in batches:
-            v = batch.column(value_col).to_numpy(zero_copy_only=False)
-            n = len(v)
-            if n == 0:
-                continue
-            ranks = np.empty(n, dtype=np.int64)
-            # Within a sorted partition a rank changes only where the value does.
-            new = np.ones(n, dtype=bool)
-            new[1:] = v[1:] != v[:-1]
-            if last is not None and v[0] == last:
-                new[0] = False
-            pos = seen + np.arange(n, dtype=np.int64) + 1
-            start = np.where(new, pos, 0)
-            start[0] = start[0] if new[0] else last_rank
-            ranks = np.maximum.accumulate(start)
-            seen += n
-            last = v[-1]
-            last_rank = int(ranks[-1])
-            yield batch.append_column("_pid", pa.array(np.full(n, pid, dtype=np.int32))).append_column(
-                "_local_rank", pa.array(ranks)
-            )
-
-    return run
-
-
 def rank_desc(df: DataFrame, value_col: str, out_col: str = "rank") -> DataFrame:
     """``df`` plus ``out_col`` = 1 + number of rows with a larger ``value_col``.
 
-    The value column must not be null.
+    The value column must not be null. ``df`` is evaluated twice.
     """
-    spark = df.sparkSession
-    ordered = df.repartitionByRange(F.col(value_col).desc()).sortWithinPartitions(F.col(value_col).desc())
-    schema = T.StructType(
-        list(df.schema.fields)
-        + [T.StructField("_pid", T.IntegerType()), T.StructField("_local_rank", T.LongType())]
-    )
-    # Stored once, so the partition sizes and the ranks come from the same rows
-    # even if an executor is lost in between.
-    local = save_table(ordered.mapInArrow(_local_ranks(value_col), schema), new_run_dir(spark, "rank"))
-    sizes = sorted((r["_pid"], r["n"]) for r in local.groupBy("_pid").agg(F.count("*").alias("n")).collect())
+    spark, down = df.sparkSession, F.col(value_col).desc()
+    counts = df.groupBy(value_col).agg(F.count("*").alias("_n"))
+    # Stored once, so that partition numbers stay the same if an executor is lost.
+    values = save_table(counts.repartitionByRange(down).withColumn("_part", F.spark_partition_id()), new_run_dir(spark, "rank"))
     offsets, total = [], 0
-    for pid, n in sizes:
-        offsets.append((pid, total))
+    for part, n in sorted((r["_part"], r["n"]) for r in values.groupBy("_part").agg(F.sum("_n").alias("n")).collect()):
+        offsets.append((part, total))
         total += n
-    offset_df = spark.createDataFrame(offsets or [(0, 0)], "_pid int, _offset long")
-    ranked = local.join(F.broadcast(offset_df), "_pid").withColumn(
-        out_col, (F.col("_offset") + F.col("_local_rank")).cast("int")
-    )
-    return ranked.drop("_pid", "_local_rank", "_offset")
+    shifts = spark.createDataFrame(offsets, "_part int, _offset long")
+    larger = F.sum("_n").over(Window.partitionBy("_part").orderBy(down).rowsBetween(Window.unboundedPreceding, -1))
+    ranks = values.join(F.broadcast(shifts), "_part").select(value_col, (F.col("_offset") + F.coalesce(larger, F.lit(0)) + 1).cast("int").alias(out_col))
+    return df.join(ranks, value_col).select(*df.columns, out_col)

@@ -521,15 +521,10 @@ def predicted_panel_ratings(spark: SparkSession, root: str) -> DataFrame:
     _, users, songs, _, _ = _explicit(spark, root)
     ratings = table(spark, root, "song_ratings")
     cells = explicit_job.panel_cells(ratings)
-    song_ids = sorted(r[0] for r in ratings.select("song_id").distinct().collect())
-    grid = ratings.select("user_id").distinct().select(
-        "user_id", F.explode(F.array(*[F.lit(int(s)).cast("bigint") for s in song_ids])).alias("song_id")
-    )
-    full = grid.join(cells, ["user_id", "song_id"], "left")
-    scored = attach_factors(full, users, songs)
-    return scored.select(
-        "user_id", "song_id", F.coalesce("rating", F.lit(0.0)).alias("rating"), score_col().alias("predicted")
-    )
+    side = lambda col, factors: explicit_job.panel_ids(ratings, col).join(factors, "id", "left").select("id", F.coalesce("factors", zeros(BUILT_RANK_EXPLICIT)).alias("factors"))
+    grid = score_all(side("user_id", users).select(F.col("id").alias("qid"), F.col("factors").alias("x")), side("song_id", songs), BUILT_RANK_EXPLICIT)
+    scored = grid.select(F.col("qid").alias("user_id"), F.col("cid").alias("song_id"), F.col("score").alias("predicted"))
+    return scored.join(cells, ["user_id", "song_id"], "left").select("user_id", "song_id", F.coalesce("rating", F.lit(0.0)).alias("rating"), "predicted")
 
 
 def reconstruction_rmse(spark: SparkSession, root: str) -> DataFrame:
