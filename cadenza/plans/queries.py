@@ -35,7 +35,6 @@ from cadenza.plans.implicit_job import (
     JobStopped,
     fit_implicit as fit_implicit_job,
     load_dump,
-    load_dump,
     svd_implicit_training as svd_job,
 )
 from cadenza.plans.matrix import Matrix, dump_figures, matrix_from_reports, read_play_lines
