@@ -66,3 +66,13 @@ def test_reports_are_counted_unless_the_watermark_has_passed(spark, tmp_path):
     out = jobs.late_play_drop_stream(spark, str(tmp_path), MatrixShape(1, 1), new_run_dir(spark, "late"))
     got = {(r.h, r.reports, r.plays) for r in out.select((F.unix_timestamp("window_start") - int(start.timestamp())).alias("h"), "reports", "plays").collect()}
     assert got == {(0, 2, 4.0), (110 * 3600, 1, 2.0), (120 * 3600, 2, 4.0), (121 * 3600, 1, 2.0)}
+
+
+def test_the_filled_panel_has_every_pair_with_its_score(spark, sf001):
+    factors = {(r.side, r.id): np.array(r.factors) for r in q.explicit_als_factors(spark, sf001).collect()}
+    ratings = spark.read.parquet(f"{sf001}/song_ratings.parquet")
+    rows = q.predicted_panel_ratings(spark, sf001).collect()
+    pairs = {(r.user_id, r.song_id) for r in rows}
+    assert len(pairs) == len(rows) == ratings.select("user_id").distinct().count() * ratings.select("song_id").distinct().count()
+    for r in rows:
+        assert abs(factors["user", r.user_id] @ factors["song", r.song_id] - r.predicted) < 1e-9
