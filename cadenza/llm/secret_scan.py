@@ -10,8 +10,9 @@ correlation test. Their p-values are combined by Bonferroni's rule.
 
 A small p-value shows that a run has structure, as words and identifiers have. Which runs
 count as structured is decided over all runs of the corpus by the Benjamini-Hochberg rule, so
-that of the runs set aside only a share ``fdr`` is expected to be random keys. The p-values are
-weighted by length first, because the tests can tell more of a longer run. Runs that are not
+that of the runs set aside only a share ``fdr`` is expected to be random keys. The p-values of short
+runs are raised first, because the tests can tell less of them. No p-value is lowered, so a run
+is set aside only if its own p-value is at most ``fdr``, however long it is. Runs that are not
 set aside are reported as ``random``.
 
 Defined results: a null or empty text has no spans. Whole texts are read, positions are code
@@ -103,8 +104,8 @@ def randomness_p(run: str) -> float | None:
 
 
 def _step(run: str, p: float) -> int:
-    """Size of the length-weighted p-value: hundredths of a power of ten below 1, rounded towards 1."""
-    weighted = min(1.0, p * _TYPICAL_LENGTH / len(run))
+    """Size of the p-value, raised for short runs: hundredths of a power of ten below 1, rounded towards 1."""
+    weighted = min(1.0, p * max(1.0, _TYPICAL_LENGTH / len(run)))
     return min(_STEPS * 10, int(-100 * math.log10(max(weighted, 1e-300))))
 
 
