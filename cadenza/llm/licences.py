@@ -3,9 +3,10 @@
 Sentences are brought to one form: lower case, letters and digits only, single blanks. Known
 licence sentences map to identifiers, and a text becomes the sequence of its identifiers. Rules
 are tried in order; each names a licence and the identifiers that it needs, in order, with other
-ones allowed between. A rule that matches takes its stretch out of the sequence, so a longer
-licence is never reported as the shorter one that it contains. Identifiers that no rule takes
-are reported as ``unknown``.
+ones allowed between. A rule that matches takes its own identifiers out of the sequence, so a
+longer licence is never reported as the shorter one that it contains, and leaves those between
+them to the later rules. It starts at the last identifier from which it can match, and is tried
+until it matches no more. Identifiers that no rule takes are reported as ``unknown``.
 
 Defined results: null and empty texts, and texts without a known sentence, have no licence.
 Identical sentences count each time, a licence is listed once.
@@ -44,6 +45,7 @@ SENTENCES = {
 }
 # Licences and the identifiers they need, in the order in which the rules are tried.
 RULES = [
+    ("Apache-2.0", ["apache2", "apache_comply", "apache_copy", "apache_basis", "apache_see"]),
     ("Apache-2.0", ["apache2", "apache_comply", "apache_basis", "apache_see"]),
     ("Apache-2.0", ["apache2"]),
     ("MIT", ["mit_grant", "mit_notice"]),
@@ -77,15 +79,27 @@ def sentence_ids(text: Column) -> Column:
 
 def licences_of(ids: Column) -> Column:
     """Licences by the ordered rules, each once."""
-    pattern = lambda needed: "(?:<[^>]+>)*?".join(f"<{i}>" for i in needed)
-    rules = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(pattern(needed)).alias("pattern")) for name, needed in RULES])
-    left = F.array_join(F.transform(ids, lambda i: F.concat(F.lit("<"), i, F.lit(">"))), "")
-    start = F.struct(F.array().cast("array<string>").alias("names"), left.alias("left"))
-    step = lambda done, rule: F.when(
-        F.rlike(done["left"], rule["pattern"]),
-        F.struct(F.array_append(done["names"], rule["name"]).alias("names"), F.regexp_replace(done["left"], rule["pattern"], F.lit("")).alias("left")),
-    ).otherwise(done)
-    done = F.aggregate(rules, start, step)
+    # One letter for each identifier keeps the patterns short and their search free of recursion.
+    letter = {name: chr(ord("A") + i) for i, name in enumerate(SENTENCES)}
+    letters = F.create_map(*[F.lit(x) for pair in letter.items() for x in pair])
+
+    def written(name: str, needed: list[str]) -> Column:
+        first, *others = own = [letter[i] for i in needed]
+        pattern, kept = f"^(.*){first}" + "".join(f"([^{c}]*+){c}" for c in others), "".join(f"${i + 1}" for i in range(len(own)))
+        return F.struct(F.lit(name).alias("name"), F.array(*map(F.lit, own)).alias("own"), F.lit(pattern).alias("pattern"), F.lit(kept).alias("kept"))
+
+    def without(left: Column, rule: Column) -> Column:
+        """What is left after as many matches as there can be."""
+        most = F.array_min(F.transform(rule["own"], lambda c: F.length(left) - F.length(F.replace(left, c, F.lit("")))))
+        each = F.aggregate(F.array_repeat(F.lit(0), most), left, lambda rest, _: F.regexp_replace(rest, rule["pattern"], rule["kept"]))
+        return F.when(F.size(rule["own"]) == 1, F.replace(left, rule["own"][0], F.lit(""))).otherwise(each)
+
+    start = F.struct(F.array().cast("array<string>").alias("names"), F.array_join(F.transform(ids, lambda i: letters[i]), "").alias("left"))
+    step = lambda done, rule: F.transform(
+        F.array(without(done["left"], rule)),
+        lambda left: F.struct(F.when(left != done["left"], F.array_append(done["names"], rule["name"])).otherwise(done["names"]).alias("names"), left.alias("left")),
+    )[0]
+    done = F.aggregate(F.array(*[written(*rule) for rule in RULES]), start, step)
     names = lambda d: F.when(d["left"] != "", F.array_append(d["names"], F.lit("unknown"))).otherwise(d["names"])
     return F.when(F.size(ids) > 0, F.array_distinct(F.transform(F.array(done), names)[0])).otherwise(F.array().cast("array<string>"))
 

@@ -28,6 +28,22 @@ def test_rules_and_odd_rows(spark):
     assert licences.find_licences(docs.limit(0)).count() == 0
 
 
+def test_licences_between_parts_of_another_one_are_kept(spark):
+    apache, bsd2 = ["apache2", "apache_comply", "apache_basis", "apache_see"], ["bsd_grant", "bsd_source", "bsd_binary"]
+    cases = [
+        (["apache2", "mit", *apache], ["Apache-2.0", "MIT"]),
+        ([*bsd2, "gpl3", *bsd2, "bsd_names"], ["BSD-3-Clause", "BSD-2-Clause", "GPL-3.0-only"]),
+        (["bsd_grant", "mpl2", "bsd_source", "bsd_binary"], ["BSD-2-Clause", "MPL-2.0"]),
+        (["apache2", "apache_comply", "apache_copy", "apache_basis", "apache_see"], ["Apache-2.0"]),
+        (["mit_grant", "mit_grant", "mit_notice", "mit_notice"], ["MIT"]),
+        (["mit_grant", "mit_notice", "mit_grant"], ["MIT", "unknown"]),
+        (bsd2 * 1000 + ["cc_by"], ["BSD-2-Clause", "CC-BY-4.0"]),
+    ]
+    rows = spark.createDataFrame([(i, ids) for i, (ids, _) in enumerate(cases)], "i int, ids array<string>")
+    out = {r["i"]: r["names"] for r in rows.select("i", licences.licences_of(rows["ids"]).alias("names")).collect()}
+    assert [out[i] for i in range(len(cases))] == [names for _, names in cases]
+
+
 def test_known_notices_of_documents(spark, sf01):
     """The four notices in the documents are all found; a plain search for their wording is the measure."""
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
