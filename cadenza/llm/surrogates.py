@@ -33,7 +33,8 @@ SYLLABLES = {"latin": ["bar", "ben", "cal", "cor", "dan", "del", "fal", "fen", "
              "cyrillic": ["бар", "бен", "вал", "вор", "гал", "дан", "дел", "жан", "зел", "зор", "кал", "кор", "лан", "лор", "мар", "мел", "нор", "пел", "рад", "рол", "сал", "сев", "тар", "тол", "фал", "хор", "цел", "чар", "шел", "юр", "яр", "яс"]}
 ENDINGS = {"latin": {"m": "us", "f": "ina", "s": "berg"}, "cyrillic": {"m": "ий", "f": "ина", "s": "енко"}}
 
-_MARK, _ESCAPE = "\ue000", "\ue001"  # private characters; a text\'s own ones are escaped meanwhile
+# Private characters; a text's own marks and escapes are escaped meanwhile, by characters that no pattern takes for part of a word.
+_MARK, _ESCAPE, _OWN_ESCAPE, _OWN_MARK = "\ue000", "\ue001", "\ue001\ue002", "\ue001\ue003"
 _ANY = lambda words: "|".join(w for own in words.values() for w in own)
 _TITLE = rf"(?:{_ANY(TITLES)})\.?"
 _NAME_WORD = r"\p{Lu}[\p{L}'-]++"
@@ -51,12 +52,12 @@ _FOUND = "|".join(PATTERNS.values())
 
 def _pieces(text: Column) -> Column:
     """The text cut at its entities: plain pieces at even places, entities at odd ones."""
-    own = F.when(text.rlike(f"[{_MARK}{_ESCAPE}]"), F.replace(F.replace(text, F.lit(_ESCAPE), F.lit(_ESCAPE + "a")), F.lit(_MARK), F.lit(_ESCAPE + "b"))).otherwise(text)
+    own = F.when(text.rlike(f"[{_MARK}{_ESCAPE}]"), F.replace(F.replace(text, F.lit(_ESCAPE), F.lit(_OWN_ESCAPE)), F.lit(_MARK), F.lit(_OWN_MARK))).otherwise(text)
     return F.split(F.regexp_replace(own, _FOUND, f"{_MARK}$0{_MARK}"), _MARK, -1)
 
 
 def _restored(text: Column) -> Column:
-    return F.when(text.contains(_ESCAPE), F.replace(F.replace(text, F.lit(_ESCAPE + "b"), F.lit(_MARK)), F.lit(_ESCAPE + "a"), F.lit(_ESCAPE))).otherwise(text)
+    return F.when(text.contains(_ESCAPE), F.replace(F.replace(text, F.lit(_OWN_MARK), F.lit(_MARK)), F.lit(_OWN_ESCAPE), F.lit(_ESCAPE))).otherwise(text)
 
 
 def _atoms(entity: Column) -> Column:
@@ -158,7 +159,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     pair = F.struct(F.concat_ws(":", "kind", "value").alias("k"), F.col("surrogate").alias("v"))
     known = atoms.join(drawn, ["kind", "value"]).groupBy("key").agg(F.map_from_entries(F.collect_list(pair)).alias("known"))
     new = F.transform("pieces", lambda p, i: F.when(i % 2 == 1, _written(p, F.col("known"))).otherwise(p))
-    changed = cut.join(known, "key").select("doc.*", _restored(F.array_join(new, "")).alias("text"), F.size(entities).alias("n_replaced"))
+    changed = cut.join(known, "key", "left").select("doc.*", _restored(F.array_join(new, "")).alias("text"), F.size(entities).alias("n_replaced"))
     return clean.union(changed)
 
 

@@ -35,6 +35,17 @@ def test_surrogates_keep_type_format_and_identity(spark):
     assert su.replace_personal_data(docs.limit(0), "k").count() == 0
 
 
+def test_private_characters_before_the_only_entity(spark):
+    fronts = ["\ue000", "\ue001", "\ue001\ue002", "\ue001\ue003\ue000"]
+    rows = [(i, front + entity) for i, (front, entity) in enumerate((f, e) for f in fronts for e in ("555-123-4567", "Mr Smith", "jo@b.example.com"))]
+    out = {r["id"]: r for r in su.replace_personal_data(spark.createDataFrame(rows, "id int, text string"), "k").collect()}
+    assert len(out) == len(rows)
+    for i, text in rows:
+        front = fronts[i // 3]
+        assert out[i]["n_replaced"] == 1 and out[i]["text"] != text
+        assert re.fullmatch(front + [r"\d{3}-\d{3}-\d{4}", r"Mr \w+berg", r"[a-z]{2}@[a-z]\.[a-z]{7}\.com"][i % 3], out[i]["text"])
+
+
 def test_clashes_are_drawn_again(spark, tmp_path):
     """26 one-letter addresses: most first draws clash with another one's or with an address that exists."""
     values = [("email", f"{c}@1.co") for c in "abcdefghijklmnopqrstuvwxyz"]
