@@ -7,8 +7,8 @@ frequent ids have a class of their own, the others share classes. An id's share
 comes from its count in all training texts.
 
 The model is trained in numpy where the data lies: in each round every task fits a copy on its own
-part of the training sample, a fixed share of all documents, and the copies are averaged. The
-sample, the counts and the number of updates grow with the corpus.
+part of the training texts, and the copies are averaged. Every training text is read in exactly
+one round, so the number of updates grows with the corpus.
 
 The word-count model gives a word (c + 1) / (N + V + 1), where c is its count, N the number of all
 tokens and V of distinct ones in the training texts; every text ends in one extra token.
@@ -96,18 +96,23 @@ def _attend(w: Weights, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
 def gradients(w: Weights, inputs: np.ndarray, classes: np.ndarray, counts: np.ndarray) -> Weights:
     """Gradients of the mean cross-entropy over the targets that count."""
     x, q, k, v, a, y = _attend(w, inputs)
-    d = _softmax(y @ w["out"] + w["bias"])
-    np.put_along_axis(d, classes[..., None], np.take_along_axis(d, classes[..., None], -1) - 1, -1)
-    d *= (counts / max(1, counts.sum()))[..., None].astype(np.float32)
     flat = lambda m: m.reshape(-1, m.shape[-1])
-    dy = d @ w["out"].T
+    back = lambda m, name: (flat(m) @ w[name].T).reshape(x.shape)  # one large product, as in _attend
+    d = flat(y) @ w["out"]
+    d += w["bias"]
+    d -= d.max(axis=1, keepdims=True)
+    np.exp(d, out=d)
+    use = (counts / max(1, counts.sum())).reshape(-1).astype(d.dtype)
+    d *= (use / d.sum(axis=1))[:, None]
+    d[np.arange(len(d)), classes.reshape(-1)] -= use
+    dy = back(d, "out")
     da, dv = dy @ v.transpose(0, 2, 1), a.transpose(0, 2, 1) @ dy
     ds = a * (da - (da * a).sum(-1, keepdims=True)) / np.float32(_WIDTH**0.5)
     dq, dk = ds @ k, ds.transpose(0, 2, 1) @ q
-    dx = dy + dq @ w["query"].T + dk @ w["key"].T + dv @ w["value"].T
-    embed = np.zeros_like(w["embed"])
-    np.add.at(embed, inputs.reshape(-1), flat(dx))
-    return {"embed": embed, "place": dx.sum(0), "query": flat(x).T @ flat(dq), "key": flat(x).T @ flat(dk), "value": flat(x).T @ flat(dv), "out": flat(y).T @ flat(d), "bias": flat(d).sum(0)}
+    dx = dy + back(dq, "query") + back(dk, "key") + back(dv, "value")
+    cells = (inputs.reshape(-1, 1) * _WIDTH + np.arange(_WIDTH)).reshape(-1)
+    embed = np.bincount(cells, dx.reshape(-1), w["embed"].size).reshape(w["embed"].shape).astype(w["embed"].dtype)
+    return {"embed": embed, "place": dx.sum(0), "query": flat(x).T @ flat(dq), "key": flat(x).T @ flat(dk), "value": flat(x).T @ flat(dv), "out": flat(y).T @ d, "bias": d.sum(0)}
 
 
 def ranks_and_shares(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -133,8 +138,8 @@ def _texts(column: pa.Array) -> list[np.ndarray]:
     return [np.frombuffer(x, np.uint16) for x in column.to_pylist()]
 
 
-def train(tokens: DataFrame, counts: np.ndarray, share: float = 0.1, rounds: int = 3, rate: float = 0.05) -> Weights:
-    """Fit the attention model on a ``share`` of the rows of ``tokens`` (row, ids), a different part of it in each round."""
+def train(tokens: DataFrame, counts: np.ndarray, rounds: int = 3, rate: float = 0.05) -> Weights:
+    """Fit the attention model on all rows of ``tokens`` (row, ids), a different part of them in each round."""
     rank, of_class, _ = ranks_and_shares(counts)
     start = np.random.default_rng(11)
     w = {k: (start.standard_normal(s) * 0.1).astype(np.float32) for k, s in _SHAPES.items()}
@@ -164,7 +169,7 @@ def train(tokens: DataFrame, counts: np.ndarray, share: float = 0.1, rounds: int
         return run
 
     for part in range(rounds):
-        chosen = F.pmod(F.xxhash64("row"), F.lit(1_000_000)).between(int(1e6 * share * part / rounds), int(1e6 * share * (part + 1) / rounds) - 1)
+        chosen = F.pmod(F.xxhash64("row"), F.lit(rounds)) == part
         fitted = tokens.where(chosen).select("ids").mapInArrow(fit(_flatten(w)), "i long, total double, seen double")
         mean = fitted.groupBy("i").agg((F.sum("total") / F.sum("seen")).alias("w")).toPandas()
         if len(mean):
@@ -243,7 +248,7 @@ def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pydict({"id": used, "n": seen[used]})
 
 
-def score_texts(docs: DataFrame, held_out: Column, tokenizer: str | None = None, share: float = 0.1) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, tokenizer: str | None = None) -> DataFrame:
     """Scores of every row by both models, which learn from the rows that are not ``held_out``.
 
     ``tokenizer`` is the path of a rank file of ``END`` byte-pair ids; by default the one in the folder TOKENIZER_DIR.
@@ -262,7 +267,7 @@ def score_texts(docs: DataFrame, held_out: Column, tokenizer: str | None = None,
     counts = np.zeros(_IDS)
     for r in read.where("not held_out").select("ids").mapInArrow(_count_ids, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
         counts[r["id"]] = r["n"]
-    model, known = train(read.where("not held_out").select("row", "ids"), counts, share), ranks_and_shares(counts)
+    model, known = train(read.where("not held_out").select("row", "ids"), counts), ranks_and_shares(counts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:

@@ -33,6 +33,17 @@ def test_gradients_match_differences():
         w[k][at] += 1e-5
 
 
+def test_every_training_text_reaches_the_model(spark):
+    """Each text has an id of its own, whose embedding changes only if the model was fitted on that text."""
+    texts = np.arange(60, dtype=np.uint16)
+    counts = np.zeros(lm._IDS)
+    counts[texts] = 20
+    tokens = spark.createDataFrame([(int(i), bytearray(np.full(20, i, np.uint16).tobytes())) for i in texts], "row long, ids binary")
+    before, after = lm.train(tokens.limit(0), counts), lm.train(tokens, counts)
+    rank = lm.ranks_and_shares(counts)[0][texts]
+    assert (before["embed"][rank] != after["embed"][rank]).any(axis=1).all()
+
+
 def test_base_scores_and_held_out_gain(spark, sf01, monkeypatch):
     """Word scores equal a plain count; the attention model beats subword frequencies on held-out documents."""
     monkeypatch.setattr(lm, "_COMMON_WORDS", 50)
