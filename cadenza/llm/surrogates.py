@@ -1,7 +1,9 @@
 """Personal data in texts replaced by surrogates, with DataFrame functions only.
 
 Found are e-mail addresses, IPv4 addresses, phone, social security, bank account and card
-numbers, and names of persons that follow a form of address or begin with a common first name.
+numbers, and names of persons that follow a form of address or begin with a common first name,
+with all name words that follow. Each word of such a name is then replaced wherever it stands
+alone in the same text with a capital, even if it also has another meaning there.
 A surrogate keeps the type and the format: separators, letter case and length of numbers, a
 card's valid check digit, an address's last domain label; a name keeps its gender and script.
 
@@ -37,7 +39,8 @@ ENDINGS = {"latin": {"m": "us", "f": "ina", "s": "berg"}, "cyrillic": {"m": "и
 _MARK, _ESCAPE, _OWN_ESCAPE, _OWN_MARK = "\ue000", "\ue001", "\ue001\ue002", "\ue001\ue003"
 _ANY = lambda words: "|".join(w for own in words.values() for w in own)
 _TITLE = rf"(?:{_ANY(TITLES)})\.?"
-_NAME_WORD = r"\p{Lu}[\p{L}'-]++"
+_PART = r"['’-]\p{L}{2,}+"  # of O'Neil or Jean-Luc, but not the ending of Keller's
+_NAME_WORD = rf"\p{{Lu}}(?:\p{{L}}++(?:{_PART})*+|(?:{_PART})++)"
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[\w-]++(?:\.[\w-]++)++",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)",
@@ -45,7 +48,7 @@ PATTERNS = {
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]?\d{4}(?!\d)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)",
     "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?!\d)",
     "iban": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){3,7}(?: ?[A-Z\d]{1,3})?(?!\w)",
-    "name": rf"(?<![\p{{L}}])(?:{_TITLE} {_NAME_WORD}(?: {_NAME_WORD})?|(?:{_ANY(FIRST_NAMES)}) {_NAME_WORD})",
+    "name": rf"(?<![\p{{L}}])(?:{_TITLE}|{_ANY(FIRST_NAMES)})(?: (?!{_TITLE} ){_NAME_WORD})++",
 }
 _FOUND = "|".join(PATTERNS.values())
 
@@ -56,6 +59,15 @@ def _pieces(text: Column) -> Column:
     return F.split(F.regexp_replace(own, _FOUND, f"{_MARK}$0{_MARK}"), _MARK, -1)
 
 
+def _with_mentions(pieces: Column, known: Column) -> Column:
+    """The pieces cut once more, at words of the text's known names that stand alone."""
+    names = F.transform(F.filter(F.map_keys(known), lambda k: k.rlike("^[mfs]:")), lambda k: F.substr(k, F.lit(3)))
+    # In descending order a name comes before its own beginning.
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?=\p{Lu})(?iu:"), F.array_join(F.sort_array(F.array_distinct(names), asc=False), "|"), F.lit(r")(?!\p{L})"))
+    cut = F.transform(pieces, lambda p, i: F.when(i % 2 == 1, p).otherwise(F.regexp_replace(p, pattern, F.lit(f"{_MARK}$0{_MARK}"))))
+    return F.when(F.size(names) > 0, F.split(F.array_join(cut, _MARK), _MARK, -1)).otherwise(pieces)
+
+
 def _restored(text: Column) -> Column:
     return F.when(text.contains(_ESCAPE), F.replace(F.replace(text, F.lit(_OWN_MARK), F.lit(_MARK)), F.lit(_OWN_ESCAPE), F.lit(_ESCAPE))).otherwise(text)
 
@@ -132,7 +144,8 @@ def distinct_surrogates(values: DataFrame, key: str, folder: str) -> DataFrame:
 def _written(entity: Column, known: Column) -> Column:
     """The entity's surrogate in the entity's own format; ``known`` maps kind:value to surrogates."""
     atoms = _atoms(entity)
-    new = F.transform(atoms, lambda a: F.element_at(known, F.concat_ws(":", a["kind"], a["value"])))
+    # A name's word that stands alone may be a first name or a surname.
+    new = F.transform(atoms, lambda a: F.coalesce(*[F.element_at(known, F.concat_ws(":", kind, a["value"])) for kind in (a["kind"], F.lit("s"), F.lit("f"), F.lit("m"))], a["value"]))
     digits = new[0]
     place = lambda i: F.length(F.regexp_replace(F.substr(entity, F.lit(1), i), r"[^\p{L}\d]", "")) + 1
     number = F.array_join(F.transform(F.split(entity, ""), lambda c, i: F.when(c.rlike(r"[\p{L}\d]"), F.substring(digits, place(i), F.lit(1))).otherwise(c)), "")
@@ -159,7 +172,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     pair = F.struct(F.concat_ws(":", "kind", "value").alias("k"), F.col("surrogate").alias("v"))
     known = atoms.join(drawn, ["kind", "value"]).groupBy("key").agg(F.map_from_entries(F.collect_list(pair)).alias("known"))
     new = F.transform("pieces", lambda p, i: F.when(i % 2 == 1, _written(p, F.col("known"))).otherwise(p))
-    changed = cut.join(known, "key", "left").select("doc.*", _restored(F.array_join(new, "")).alias("text"), F.size(entities).alias("n_replaced"))
+    changed = cut.join(known, "key", "left").withColumn("pieces", _with_mentions(F.col("pieces"), F.col("known"))).select("doc.*", _restored(F.array_join(new, "")).alias("text"), F.size(entities).alias("n_replaced"))
     return clean.union(changed)
 
 

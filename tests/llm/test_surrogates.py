@@ -35,6 +35,21 @@ def test_surrogates_keep_type_format_and_identity(spark):
     assert su.replace_personal_data(docs.limit(0), "k").count() == 0
 
 
+def test_whole_names_and_later_mentions(spark):
+    texts = [
+        "Mr John Michael Smith met Mrs Anna Keller. Keller's car: KELLER, Anna, keller, Kellerman.",
+        "Keller is not named here.",
+        "Sir Rory O'Neil-Jones left; O'Neil-Jones and Rory.",
+    ]
+    out = {r["id"]: r for r in su.replace_personal_data(spark.createDataFrame(list(enumerate(texts)), "id int, text string"), "k").collect()}
+    words = re.fullmatch(r"Mr \w+us \w+us (\w+berg) met Mrs (\w+ina) (\w+berg)\. (\w+)'s car: (\w+), (\w+), keller, Kellerman\.", out[0]["text"]).groups()
+    smith, anna, keller, *later = words
+    assert later == [keller, keller.upper(), anna] and smith != keller and out[0]["n_replaced"] == 5
+    assert out[1]["text"] == texts[1]
+    first, last, again, alone = re.fullmatch(r"Sir (\w+us) (\w+berg) left; (\w+) and (\w+)\.", out[2]["text"]).groups()
+    assert (again, alone) == (last, first)
+
+
 def test_private_characters_before_the_only_entity(spark):
     fronts = ["\ue000", "\ue001", "\ue001\ue002", "\ue001\ue003\ue000"]
     rows = [(i, front + entity) for i, (front, entity) in enumerate((f, e) for f in fronts for e in ("555-123-4567", "Mr Smith", "jo@b.example.com"))]
