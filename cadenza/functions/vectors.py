@@ -59,6 +59,11 @@ def normal_factors(id_col: Column, rank: int, seed: int) -> Column:
     return F.transform(F.sequence(F.lit(0), F.lit(rank - 1)), draw)
 
 
+def uniform_factors(id_col: Column, rank: int, seed: int) -> Column:
+    """Uniform draws from [0, 1) keyed by (seed, id, position), whatever the partitioning."""
+    return F.transform(F.sequence(F.lit(0), F.lit(rank - 1)), lambda k: _unit_uniform(F.xxhash64(F.lit(seed), id_col, k)))
+
+
 def sum_vectors(
     df: DataFrame, group_cols: list[str], vec: Column, size: int, name: str, weight: Column | None = None
 ) -> DataFrame:

@@ -16,6 +16,7 @@ never built to score it.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -47,7 +48,7 @@ def panel_ids(ratings: DataFrame, col: str) -> DataFrame:
     return ratings.select(F.col(col).alias("id")).distinct()
 
 
-def start_factors(ids: DataFrame, stored: DataFrame, rank: int) -> DataFrame:
+def stored_start(ids: DataFrame, stored: DataFrame, rank: int) -> DataFrame:
     """Leading ``rank`` stored factors of the given ids; ids without a row are zero."""
     s = stored.select(F.col("user_id").alias("id"), head(F.col("factors"), rank).alias("factors"))
     j = ids.join(s, "id", "left")
@@ -61,12 +62,12 @@ def _apply_matrix(v: F.Column, m: np.ndarray) -> F.Column:
 
 
 def explicit_step(
-    cells: DataFrame, fixed: DataFrame, solve_ids: DataFrame, side: str, rank: int, reg: float, n_fixed: int
+    cells: DataFrame, fixed: DataFrame, gram: np.ndarray, solve_ids: DataFrame, side: str, reg: float, n_fixed: int
 ) -> DataFrame:
-    """Ridge solve of every id of ``side`` against the ``fixed`` factors (id, factors)."""
+    """Ridge solve of every id of ``side`` against the ``fixed`` factors (id, factors) with Gram matrix ``gram``."""
     solve_col, fixed_col = ("song_id", "user_id") if side == "song" else ("user_id", "song_id")
-    g = gramian(fixed, rank)
-    inv = np.linalg.inv(g + reg * n_fixed * np.eye(rank))
+    rank = len(gram)
+    inv = np.linalg.inv(gram + reg * n_fixed * np.eye(rank))
     f = fixed.select(F.col("id").alias(fixed_col), F.col("factors").alias("f"))
     joined = cells.where(F.col("rating") != 0).join(f, fixed_col)
     rhs = sum_vectors(joined, [solve_col], F.col("f"), rank, "b", F.col("rating"))
@@ -75,12 +76,12 @@ def explicit_step(
     return solved.select("id", _apply_matrix(b, inv).alias("factors"))
 
 
-def panel_rmse(cells: DataFrame, users: DataFrame, songs: DataFrame, n_users: int, n_songs: int, rank: int):
+def panel_rmse(cells: DataFrame, users: DataFrame, songs: DataFrame, gram_users: np.ndarray, gram_songs: np.ndarray, n_users: int, n_songs: int):
     """(sse, rmse, rmse_scaled) over every panel cell, absent cells observed as 0."""
     scored = attach_factors(cells.where(F.col("rating") != 0), users, songs)
     r = F.col("rating")
     stored = scored.agg(F.coalesce(F.sum(r * r - 2.0 * r * score_col()), F.lit(0.0))).first()[0]
-    sse = max(float(stored + np.sum(gramian(users, rank) * gramian(songs, rank))), 0.0)
+    sse = max(float(stored + np.sum(gram_users * gram_songs)), 0.0)
     rmse = math.sqrt(sse / (n_songs * n_users)) if n_songs * n_users else 0.0
     return sse, rmse, n_users * rmse
 
@@ -90,6 +91,7 @@ HISTORY_SCHEMA = T.StructType(
         T.StructField("iteration", T.IntegerType()),
         T.StructField("rmse", T.DoubleType()),
         T.StructField("rmse_scaled", T.DoubleType()),
+        T.StructField("objective", T.DoubleType()),
     ]
 )
 
@@ -97,33 +99,33 @@ HISTORY_SCHEMA = T.StructType(
 def explicit_als(
     spark: SparkSession,
     ratings: DataFrame,
-    stored_factors: DataFrame,
+    start: Callable[[DataFrame], DataFrame],
     state: str,
     p: ExplicitParams = ExplicitParams(),
-    iterations: int | None = None,
 ):
     """Alternate song and user solves; returns (history, users, songs, first_songs, first_users).
 
-    Factors are written after each half-step, and the history at the end.
+    ``start`` gives the panel's users (id) their starting factors. Factors are
+    written after each half-step, and the history at the end. Its objective is
+    Σ_all (r − x·y)² + reg·(n_users·‖Y‖² + n_songs·‖X‖²), which no step raises.
     """
     cells = save_table(panel_cells(ratings), f"{state}/cells")
     user_ids = save_table(panel_ids(ratings, "user_id"), f"{state}/panel_users")
     song_ids = save_table(panel_ids(ratings, "song_id"), f"{state}/panel_songs")
     n_users, n_songs = user_ids.count(), song_ids.count()
-    users = save_table(start_factors(user_ids, stored_factors, p.rank), f"{state}/start_users")
-    history, first = [], None
-    for t in range(1, (iterations or p.iterations) + 1):
-        songs = save_table(
-            explicit_step(cells, users, song_ids, "song", p.rank, p.reg, n_users), f"{state}/iter_{t}/songs"
-        )
-        users = save_table(
-            explicit_step(cells, songs, user_ids, "user", p.rank, p.reg, n_songs), f"{state}/iter_{t}/users"
-        )
-        if first is None:
-            first = (songs, users)
-        _, rmse, scaled = panel_rmse(cells, users, songs, n_users, n_songs, p.rank)
-        history.append((t, rmse, scaled))
+    users = save_table(start(user_ids), f"{state}/start_users")
+    gram_users = gramian(users, p.rank)
+    history, steps = [], []
+    for t in range(1, p.iterations + 1):
+        songs = save_table(explicit_step(cells, users, gram_users, song_ids, "song", p.reg, n_users), f"{state}/iter_{t}/songs")
+        gram_songs = gramian(songs, p.rank)
+        users = save_table(explicit_step(cells, songs, gram_songs, user_ids, "user", p.reg, n_songs), f"{state}/iter_{t}/users")
+        gram_users = gramian(users, p.rank)
+        steps.append((songs, users))
+        sse, rmse, scaled = panel_rmse(cells, users, songs, gram_users, gram_songs, n_users, n_songs)
+        objective = sse + p.reg * (n_users * np.trace(gram_songs) + n_songs * np.trace(gram_users))
+        history.append((t, rmse, scaled, float(objective)))
     hist = save_table(spark.createDataFrame(history, HISTORY_SCHEMA), f"{state}/history").orderBy("iteration")
     save_table(songs, f"{state}/final/songs")
     save_table(users, f"{state}/final/users")
-    return hist, users, songs, first[0], first[1]
+    return hist, users, songs, *steps[0]

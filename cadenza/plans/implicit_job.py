@@ -27,9 +27,9 @@ from cadenza.operators.implicit import heavy_ids, implicit_step
 from cadenza.operators.split import holdout_split
 from cadenza.operators.svd import svd_model
 from cadenza.plans.matrix import dump_figures, read_play_lines
-from cadenza.session import path_exists, save_table
+from cadenza.session import content_stamp, folder_stamp, path_exists, save_table
 from cadenza.sources import dump_lines
-from cadenza.sources.tables import matrix_shape, tables_stamp
+from cadenza.sources.tables import MatrixShape, matrix_shape, tables_stamp
 
 HISTORY_SCHEMA = T.StructType(
     [
@@ -147,21 +147,30 @@ def fit_implicit(
     state: str,
     p: ImplicitParams = ImplicitParams(),
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Implicit ALS from given starting user factors: (history, users, songs)."""
-    check_state(spark, state, p)
+    """Implicit ALS from given starting user factors: (history, users, songs).
+
+    ``state`` belongs to these cells, starting factors and parameters; a call with others is refused.
+    """
+    check_state(spark, state, p, f"{content_stamp(split)} {content_stamp(init_users)}")
     stored = stage(spark, f"{state}/split", lambda: split)
     users, songs = run_iterations(spark, stored, init_users, state, p)
     return read_history(spark, state, p.iterations), users, songs
 
 
-def load_dump(spark: SparkSession, root: str, state: str):
-    """Validate the dump lines once; store quarantine and cells. Returns (shape, cells)."""
-    shape = matrix_shape(spark, root)
-    validated_path = f"{state}/validated"
-    validated = stage(spark, validated_path, lambda: dump_lines.validate_dump_lines(read_play_lines(spark, root), shape))
-    stage(spark, f"{state}/quarantine", lambda: dump_lines.quarantined(validated).select("line_id", "file_name", "line", "reason"))
-    cells = stage(spark, f"{state}/cells", lambda: dump_lines.latest_cells(validated))
-    return shape, validated, cells
+def load_dump(spark: SparkSession, lines: DataFrame, order_col: str, shape: MatrixShape, state: str) -> tuple[DataFrame, DataFrame]:
+    """Validate ``lines`` (file_name, line and the load order ``order_col``) once; store and return (validated, cells).
+
+    Rejected lines are stored as ``quarantine``; only they keep their text.
+    """
+
+    def validate() -> DataFrame:
+        typed = dump_lines.validate_dump_lines(lines, shape)
+        return typed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+
+    validated = stage(spark, f"{state}/validated", validate)
+    stage(spark, f"{state}/quarantine", lambda: dump_lines.quarantined(validated).select(order_col, "file_name", "line", "reason"))
+    cells = stage(spark, f"{state}/cells", lambda: dump_lines.latest_cells(validated, order_col))
+    return validated, cells
 
 
 def svd_implicit_training(
@@ -170,17 +179,43 @@ def svd_implicit_training(
     state: str,
     p: ImplicitParams = ImplicitParams(),
     stop_after: tuple[str, int] | None = None,
+) -> DataFrame:
+    """``train_from_lines`` on the ``play_lines`` table under ``root``."""
+    check_state(spark, state, p, tables_stamp(spark, root))
+    return train_from_lines(spark, read_play_lines(spark, root), "line_id", matrix_shape(spark, root), state, p, stop_after)
+
+
+def train_from_folder(
+    spark: SparkSession,
+    folder: str,
+    shape: MatrixShape,
+    state: str,
+    p: ImplicitParams = ImplicitParams(),
+    stop_after: tuple[str, int] | None = None,
+) -> DataFrame:
+    """``train_from_lines`` on a folder of tab-separated dump files, read by file name, then by position."""
+    check_state(spark, state, p, f"{folder_stamp(spark, folder)} {shape}")
+    return train_from_lines(spark, dump_lines.read_dump_folder(spark, folder), "seq", shape, state, p, stop_after)
+
+
+def train_from_lines(
+    spark: SparkSession,
+    lines: DataFrame,
+    order_col: str,
+    shape: MatrixShape,
+    state: str,
+    p: ImplicitParams,
+    stop_after: tuple[str, int] | None = None,
 ) -> DataFrame:
     """Dump lines → cells → scale → exact split → rank-``p.rank`` SVD → implicit ALS.
 
     Returns the history: row 0 is the SVD model (training error only), rows
     1..iterations the model after each iteration.
     """
-    check_state(spark, state, p, tables_stamp(spark, root))
-    shape, validated, cells = load_dump(spark, root, state)
+    validated, cells = load_dump(spark, lines, order_col, shape, state)
 
     def build_split():
-        fig = dump_figures(validated, shape).first()
+        fig = dump_figures(validated, shape, order_col).first()
         if fig is None or not fig["nonzero"]:
             raise ValueError("confidence alpha needs at least one valid positive count")
         alpha = float(fig["alpha"])

@@ -75,11 +75,11 @@ def read_play_lines(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(PLAY_LINE_SCHEMA).parquet(path)
 
 
-def dump_figures(validated: DataFrame, shape: MatrixShape) -> DataFrame:
+def dump_figures(validated: DataFrame, shape: MatrixShape, order_col: str = "line_id") -> DataFrame:
     """Fill and alpha of the dump's cells, with the raw figures that count every repeated line."""
     keep = dump_lines.usable(validated)
     grouped = validated.groupBy("user_id", "song_id").agg(
-        F.max_by(F.when(keep, F.col("plays")), F.when(keep, F.col("line_id"))).alias("plays"),
+        F.max_by(F.when(keep, F.col("plays")), F.when(keep, F.col(order_col))).alias("plays"),
         F.count(F.when(keep, 1)).alias("n_lines"),
         F.sum(F.when(keep, F.col("plays"))).alias("sum_plays"),
     )

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cadenza.functions.vectors import built_factors, head, normal_factors, zeros
+from cadenza.functions.vectors import built_factors, head, normal_factors, uniform_factors, zeros
 from cadenza.operators import interactions as ops
 from cadenza.operators.factors import (
     attach_factors,
+    gramian as gramian_op,
     gramian_table,
     implicit_objective,
     predict_pairs as score_pairs,
@@ -144,7 +145,7 @@ def _validated_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def load_play_lines(spark: SparkSession, root: str) -> DataFrame:
     """Cells of the dump lines; writes them and the rejected lines as the tables ``cells`` and ``quarantine`` of a new run folder."""
-    return load_dump(spark, root, new_run_dir(spark, "play-lines"))[2]
+    return load_dump(spark, read_play_lines(spark, root), "line_id", matrix_shape(spark, root), new_run_dir(spark, "play-lines"))[1]
 
 
 def quarantine_play_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -235,13 +236,7 @@ def _gd(spark: SparkSession, root: str):
 
 
 def linear_regression_training(spark: SparkSession, root: str) -> DataFrame:
-    points, steps = _gd(spark, root)
-    t, w, _, _, _ = steps[-1]
-    run = new_run_dir(spark, "linear-regression")
-    save_table(quarantine_regression_lines(spark, root), run + "/quarantine")
-    mse = regression_job.mse(points, w).first()["mse"]
-    model = spark.createDataFrame([([float(x) for x in w], t, mse)], "weights array<double>, steps int, mse double")
-    return save_table(model, run + "/model")
+    return regression_job.train(table(spark, root, "regression_lines"), N_FEATURES + 1, new_run_dir(spark, "linear-regression"))
 
 
 def linear_regression_steps(spark: SparkSession, root: str) -> DataFrame:
@@ -495,12 +490,19 @@ def _explicit(spark: SparkSession, root: str):
     if key not in _memo:
         ratings = table(spark, root, "song_ratings")
         stored = table(spark, root, "user_start_factors")
-        _memo[key] = explicit_job.explicit_als(spark, ratings, stored, new_run_dir(spark, "explicit"))
+        start = lambda users: explicit_job.stored_start(users, stored, BUILT_RANK_EXPLICIT)
+        _memo[key] = explicit_job.explicit_als(spark, ratings, start, new_run_dir(spark, "explicit"))
     return _memo[key]
 
 
 def explicit_als_training(spark: SparkSession, root: str) -> DataFrame:
-    return _explicit(spark, root)[0]
+    return _explicit(spark, root)[0].drop("objective")
+
+
+def explicit_als_random_start(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Explicit ALS from uniform starting factors, with the loss that its steps lower."""
+    start = lambda users: users.select("id", uniform_factors(F.col("id"), BUILT_RANK_EXPLICIT, seed).alias("factors"))
+    return explicit_job.explicit_als(spark, table(spark, root, "song_ratings"), start, new_run_dir(spark, "explicit-random"))[0]
 
 
 def explicit_als_factors(spark: SparkSession, root: str) -> DataFrame:
@@ -532,9 +534,10 @@ def reconstruction_rmse(spark: SparkSession, root: str) -> DataFrame:
     user_ids = explicit_job.panel_ids(ratings, "user_id").cache()
     song_ids = explicit_job.panel_ids(ratings, "song_id").cache()
     k = BUILT_RANK_EXPLICIT
-    users = explicit_job.start_factors(user_ids, table(spark, root, "user_start_factors"), k)
+    users = explicit_job.stored_start(user_ids, table(spark, root, "user_start_factors"), k)
     songs = song_ids.select("id", built_factors(F.col("id"), k).alias("factors"))
-    sse, rmse, scaled = explicit_job.panel_rmse(cells, users, songs, user_ids.count(), song_ids.count(), k)
+    grams = gramian_op(users, k), gramian_op(songs, k)
+    sse, rmse, scaled = explicit_job.panel_rmse(cells, users, songs, *grams, user_ids.count(), song_ids.count())
     return spark.createDataFrame([(sse, rmse, scaled)], "sse double, rmse double, rmse_scaled double")
 
 

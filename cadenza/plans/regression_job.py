@@ -15,11 +15,13 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.functions.vectors import dot
 from cadenza.operators.factors import gramian
+from cadenza.session import save_table
+from cadenza.sources import numeric_lines
 
 
 def sufficient_stats(points: DataFrame, d: int):
@@ -69,3 +71,22 @@ def mse(points: DataFrame, w: np.ndarray) -> DataFrame:
     wl = F.array(*[F.lit(float(x)) for x in w])
     r = F.col("label") - dot(F.col("features"), wl)
     return points.agg(F.count("*").alias("n"), F.avg(r * r).alias("mse"))
+
+
+def train(lines: DataFrame, width: int, run: str) -> DataFrame:
+    """Fit raw numeric lines of ``width`` fields, the last one the label: one row of weights, steps and mse.
+
+    Writes the points, the rejected lines and the fitted row as ``points``, ``quarantine`` and ``model`` under ``run``.
+    """
+    validated = numeric_lines.validate_numeric_lines(lines, width)
+    save_table(numeric_lines.quarantined(validated), run + "/quarantine")
+    points = save_table(numeric_lines.to_points(validated), run + "/points")
+    t, w, *_ = gradient_descent(points, width - 1)[-1]
+    error = mse(points, w).first()["mse"]
+    model = lines.sparkSession.createDataFrame([([float(x) for x in w], t, error)], "weights array<double>, steps int, mse double")
+    return save_table(model, run + "/model")
+
+
+def train_from_text(spark: SparkSession, path: str, run: str, width: int = 9) -> DataFrame:
+    """``train`` on the comma-separated text files at ``path``; how the lines are cut into files doesn't matter."""
+    return train(numeric_lines.read_numeric_text(spark, path), width, run)

@@ -12,6 +12,7 @@ import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _SCRATCH_NAME = "cadenza-work"
 
@@ -56,10 +57,18 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def folder_stamp(spark: SparkSession, path: str) -> str:
-    """Digest of the names, sizes and modification times of the entries of ``path``."""
+    """Digest of the names, sizes and modification times of all files below ``path``."""
     fs, jpath = _hadoop_fs(spark, path)
-    entries = sorted((str(s.getPath().getName()), s.getLen(), s.getModificationTime()) for s in fs.listStatus(jpath))
-    return hashlib.sha256(repr(entries).encode()).hexdigest()
+    files, entries = fs.listFiles(jpath, True), []
+    while files.hasNext():
+        s = files.next()
+        entries.append((str(s.getPath()), s.getLen(), s.getModificationTime()))
+    return hashlib.sha256(repr(sorted(entries)).encode()).hexdigest()
+
+
+def content_stamp(df: DataFrame) -> str:
+    """Count and hash sum of the rows: the same for the same rows in any order."""
+    return str(tuple(df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()))
 
 
 def save_table(df: DataFrame, path: str) -> DataFrame:

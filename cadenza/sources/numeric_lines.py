@@ -6,7 +6,7 @@ one projection per line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.functions.text import DECIMAL
@@ -35,6 +35,15 @@ def validate_numeric_lines(lines: DataFrame, width: int = 9, line_col: str = "li
     )
 
 
+def read_numeric_text(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the text files at ``path``: ``line``, its ``file_name`` and ``line_id``.
+
+    ``line_id`` is unique within one read. Lines end only at ``\\n``.
+    """
+    raw = spark.read.schema("value string").option("lineSep", "\n").text(path)
+    return raw.select(F.monotonically_increasing_id().alias("line_id"), F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
+
+
 def to_points(validated: DataFrame) -> DataFrame:
     """Well-formed lines as labeled points: the last value is the label."""
     ok = validated.where(F.col("reason").isNull())
@@ -46,5 +55,6 @@ def to_points(validated: DataFrame) -> DataFrame:
     )
 
 
-def quarantined(validated: DataFrame, line_col: str = "line") -> DataFrame:
-    return validated.where(F.col("reason").isNotNull()).select("line_id", line_col, "reason")
+def quarantined(validated: DataFrame) -> DataFrame:
+    """The lines that are no points, with the reason and whatever else names them."""
+    return validated.where(F.col("reason").isNotNull()).drop("values", "empties")

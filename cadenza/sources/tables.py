@@ -20,15 +20,6 @@ def tables_stamp(spark: SparkSession, root: str) -> str:
     return f"{root.rstrip('/')} {folder_stamp(spark, root)}"
 
 
-def stream_path(root: str, name: str) -> str:
-    """A path a file stream source accepts for the stored table ``name``.
-
-    A table may be stored as one parquet file; file stream sources want a
-    folder or a glob, so the single file is addressed by a one-match glob.
-    """
-    return f"{root.rstrip('/')}/{name}.parque[t]"
-
-
 @dataclass(frozen=True)
 class MatrixShape:
     """The declared listener × song matrix: ids run 1..n_users and 1..n_songs."""

@@ -24,7 +24,9 @@ def test_explicit_fixture_one_iteration(spark):
     ratings = ratings.withColumn("rated_at", F.to_timestamp("rated_at"))
     start = spark.createDataFrame([(1, [1.0]), (2, [1.0])], "user_id long, factors array<double>")
     p = explicit_job.ExplicitParams(rank=1, iterations=1, reg=0.01)
-    hist, users, songs, _, _ = explicit_job.explicit_als(spark, ratings, start, new_run_dir(spark, "f3"), p)
+    hist, users, songs, _, _ = explicit_job.explicit_als(
+        spark, ratings, lambda users: explicit_job.stored_start(users, start, 1), new_run_dir(spark, "f3"), p
+    )
     s = {r.id: r.factors[0] for r in songs.collect()}
     u = {r.id: r.factors[0] for r in users.collect()}
     np.testing.assert_allclose([s[1], s[2], s[3]], [1.485149, 2.970297, 4.455446], atol=1e-6)
