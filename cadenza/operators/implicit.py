@@ -7,26 +7,26 @@ For every id on the solving side (songs, or listeners):
 where F holds *all* factor rows of the fixed side and N(x) the id's training
 cells. λ is not scaled by the number of cells.
 
-Plan, per half-step:
-
-1. ``FᵀF`` once, as a rank × rank partial-sum aggregate (``gramian``).
-2. cells ⋈ fixed factors on the fixed id (Spark picks broadcast or shuffle by
-   size), shuffled by (solving id, salt) and sorted inside each partition.
-3. A streaming Arrow function walks each sorted partition and accumulates the
-   rank × rank system of the current (id, salt) run with one GEMM per run;
-   memory is one system plus one batch, whatever the group size.
-4. An id with at most ``max_group_rows`` cells has one salt and is solved in
-   place. A heavier id (a hit song can hold a third of all cells) is spread
-   over ``ceil(cells / max_group_rows)`` salts; its partial systems are summed
-   by a JVM vector aggregate with map-side combine, then solved.
-
-The heavy-id table is bounded: at most ``max(max_group_rows, nnz / 1e6)``-sized
-groups qualify, so it never exceeds a million rows before it is broadcast.
+Cells never meet their factors in a join, which would copy a vector for every
+cell. The cells are cut into blocks by the id to solve, once per fit, and a
+routing table says which blocks hold cells of each fixed id. A half-step then
+
+1. sums ``FᵀF`` as a rank × rank aggregate (``gramian``),
+2. sends each fixed factor once to every block that needs it, and the cells
+   (three numbers each) to their block, sorted by id behind the factors,
+3. walks each block's cells, looks their factors up, and solves one rank × rank
+   system per id.
+
+An id with more than ``max_group_rows`` cells (a hit song can hold a third of
+all) is spread over several blocks. Their partial systems, and only those, are
+summed by a JVM vector aggregate and then solved. At most a million ids qualify,
+which bounds the table of heavy ids before it is broadcast.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -37,16 +37,19 @@ from pyspark.sql import types as T
 
 from cadenza.functions.vectors import head, vector_sum_agg
 from cadenza.operators.factors import factor_matrix, gramian
-from cadenza.session import save_table
+from cadenza.session import path_exists, save_table
 
 SIDES = {"song": ("song_id", "user_id"), "user": ("user_id", "song_id")}
 
 _MAX_HEAVY_IDS = 1_000_000
+# Cells of a block, on average; its factors are at most as many.
+_BLOCK_CELLS = 1 << 18
 
 _DOUBLES = T.ArrayType(T.DoubleType())
 _STEP_SCHEMA = T.StructType(
     [
         T.StructField("id", T.LongType()),
+        T.StructField("split", T.BooleanType()),
         T.StructField("factors", _DOUBLES),
         T.StructField("a", _DOUBLES),
         T.StructField("b", _DOUBLES),
@@ -65,91 +68,101 @@ def list_column(rows: np.ndarray, valid: np.ndarray | None = None) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, values, mask=pa.array(~valid))
 
 
+@dataclass(frozen=True)
+class Routing:
+    """Training cells cut into blocks by the id to solve, and the blocks that need each fixed id."""
+
+    cells: DataFrame  # block, id, fixed, weight, split
+    routes: DataFrame  # fixed, block
+    blocks: int
+    any_split: bool
+
+
 def heavy_ids(train: DataFrame, solve_col: str, max_group_rows: int) -> DataFrame:
-    """(id, n_salt) for ids with more than the group bound of training cells."""
+    """(id, parts) for ids with more than the group bound of training cells."""
     counts = train.groupBy(solve_col).agg(F.count("*").alias("n"))
-    total = train.count()
-    bound = max(max_group_rows, math.ceil(total / _MAX_HEAVY_IDS))
-    return counts.where(F.col("n") > bound).select(
-        F.col(solve_col), F.ceil(F.col("n") / F.lit(bound)).cast("int").alias("n_salt")
-    )
+    bound = max(max_group_rows, math.ceil(train.count() / _MAX_HEAVY_IDS))
+    return counts.where(F.col("n") > bound).select(F.col(solve_col), F.ceil(F.col("n") / F.lit(bound)).cast("int").alias("parts"))
+
+
+def route(train: DataFrame, side: str, folder: str, max_group_rows: int = _BLOCK_CELLS) -> Routing:
+    """Cut ``train`` into blocks for the steps of ``side``; tables already written to ``folder`` are used again."""
+    spark = train.sparkSession
+    solve_col, fixed_col = SIDES[side]
+    if not path_exists(spark, f"{folder}/routes/_SUCCESS"):
+        blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(train.count() / _BLOCK_CELLS))
+        heavy = heavy_ids(train, solve_col, max_group_rows)
+        part = F.pmod(F.xxhash64(fixed_col), F.coalesce("parts", F.lit(1)))
+        cells = train.join(F.broadcast(heavy), solve_col, "left").select(
+            F.pmod(F.xxhash64(solve_col, part), F.lit(blocks)).cast("int").alias("block"),
+            F.col(solve_col).alias("id"),
+            F.col(fixed_col).alias("fixed"),
+            "weight",
+            F.col("parts").isNotNull().alias("split"),
+        )
+        save_table(save_table(cells, f"{folder}/cells").select("fixed", "block").distinct(), f"{folder}/routes")
+    cells, routes = spark.read.parquet(f"{folder}/cells"), spark.read.parquet(f"{folder}/routes")
+    last, split = cells.agg(F.max("block"), F.max("split")).first()
+    return Routing(cells, routes, (last or 0) + 1, bool(split))
 
 
 def _accumulate(rank: int, base: np.ndarray | None):
-    """Arrow function: sorted (id, salt, n_salt, weight, factors) → solved or partial rows.
+    """Arrow function over one block, factors first, then cells by id: solved ids, or the systems of split ones.
 
-    With ``base`` None nothing is solved: every run is emitted as a partial system.
+    With ``base`` None nothing is solved, and every id returns its system.
     """
 
     def run(batches):
-        cur = None  # (id, salt, n_salt)
-        acc_a = np.zeros((rank, rank))
-        acc_b = np.zeros(rank)
+        found: list[tuple[np.ndarray, np.ndarray]] = []
+        ids, factors = np.zeros(0, np.int64), np.zeros((0, rank))
+        open_ = None  # id, split, a, b of the id that the last batch ended in
         done: list = []
 
-        def flush():
-            if not done:
-                return None
-            ids = np.array([d[0] for d in done], dtype=np.int64)
-            light = np.array([d[1] for d in done], dtype=bool)
-            a = np.stack([d[2] for d in done])
-            b = np.stack([d[3] for d in done])
-            x = np.zeros((len(done), rank))
-            if light.any():
-                x[light] = np.linalg.solve(base[None, :, :] + a[light], b[light][:, :, None])[:, :, 0]
-            out = pa.RecordBatch.from_arrays(
-                [
-                    pa.array(ids),
-                    list_column(x, light),
-                    list_column(a.reshape(len(done), -1), ~light),
-                    list_column(b, ~light),
-                ],
-                schema=pa.schema(
-                    [
-                        ("id", pa.int64()),
-                        ("factors", pa.list_(pa.float64())),
-                        ("a", pa.list_(pa.float64())),
-                        ("b", pa.list_(pa.float64())),
-                    ]
-                ),
-            )
+        def flush() -> pa.RecordBatch:
+            solved = np.array([not split and base is not None for _, split, _, _ in done], dtype=bool)
+            a, b = np.stack([d[2] for d in done]), np.stack([d[3] for d in done])
+            x = np.zeros_like(b)
+            if solved.any():
+                x[solved] = np.linalg.solve(base + a[solved], b[solved][:, :, None])[:, :, 0]
+            columns = [pa.array([d[0] for d in done], pa.int64()), pa.array([d[1] for d in done], pa.bool_())]
+            columns += [list_column(x, solved), list_column(a.reshape(len(done), -1), ~solved), list_column(b, ~solved)]
             done.clear()
-            return out
+            return pa.RecordBatch.from_arrays(columns, names=_STEP_SCHEMA.names)
 
         for batch in batches:
-            n = batch.num_rows
-            if n == 0:
+            n_factors = batch.column("id").null_count
+            if n_factors:
+                head_ = batch.slice(0, n_factors)
+                found.append((head_.column("fixed").to_numpy(), factor_matrix(head_, "factors", rank)))
+                batch = batch.slice(n_factors)
+            if not batch.num_rows:
                 continue
-            ids = batch.column("id").to_numpy(zero_copy_only=False)
-            salts = batch.column("salt").to_numpy(zero_copy_only=False)
-            n_salt = batch.column("n_salt").to_numpy(zero_copy_only=False)
-            r = batch.column("weight").to_numpy(zero_copy_only=False)
-            f = factor_matrix(batch, "factors", rank)
-            change = np.ones(n, dtype=bool)
-            change[1:] = (ids[1:] != ids[:-1]) | (salts[1:] != salts[:-1])
-            starts = np.flatnonzero(change)
-            ends = np.append(starts[1:], n)
-            for s, e in zip(starts, ends):
-                key = (int(ids[s]), int(salts[s]))
-                fs = f[s:e]
-                rs = r[s:e]
-                part_a = (fs * rs[:, None]).T @ fs
-                part_b = fs.T @ (1.0 + rs)
-                if cur is not None and key == cur[:2]:
-                    acc_a += part_a
-                    acc_b += part_b
+            if found:
+                ids, factors = (np.concatenate(c) for c in zip((ids, factors), *found))
+                order = np.argsort(ids, kind="stable")
+                ids, factors, found = ids[order], factors[order], []
+            solve, fixed = batch.column("id").to_numpy(), batch.column("fixed").to_numpy()
+            r, split = batch.column("weight").to_numpy(), batch.column("split").to_numpy(zero_copy_only=False)
+            at = np.searchsorted(ids, fixed)
+            at[at == len(ids)] = 0
+            # A fixed id without factors is the zero vector.
+            f = factors[at] * (ids[at] == fixed)[:, None] if len(ids) else np.zeros((len(fixed), rank))
+            weighted = f * r[:, None]
+            starts = np.flatnonzero(np.r_[True, solve[1:] != solve[:-1]])
+            sums = np.add.reduceat(f + weighted, starts)
+            for i, (s, e) in enumerate(zip(starts, np.r_[starts[1:], len(solve)])):
+                a, b = weighted[s:e].T @ f[s:e], sums[i]
+                if open_ is not None and open_[0] == solve[s]:
+                    open_ = (open_[0], open_[1], open_[2] + a, open_[3] + b)
                     continue
-                if cur is not None:
-                    done.append((cur[0], cur[2] == 1 and base is not None, acc_a, acc_b))
-                cur = (key[0], key[1], int(n_salt[s]))
-                acc_a, acc_b = part_a, part_b
+                if open_ is not None:
+                    done.append(open_)
+                open_ = (int(solve[s]), bool(split[s]), a, b)
             if len(done) >= 1024:
                 yield flush()
-        if cur is not None:
-            done.append((cur[0], cur[2] == 1 and base is not None, acc_a, acc_b))
-        last = flush()
-        if last is not None:
-            yield last
+        if open_ is not None:
+            done.append(open_)
+            yield flush()
 
     return run
 
@@ -169,28 +182,23 @@ def _solve_heavy(rank: int, base: np.ndarray):
     return run
 
 
-def _salted(train: DataFrame, fixed_r: DataFrame, solve_col: str, fixed_col: str, heavy: DataFrame) -> DataFrame:
-    joined = train.select("user_id", "song_id", "weight").join(fixed_r, fixed_col)
-    n_salt = F.coalesce(F.col("n_salt"), F.lit(1))
-    salted = joined.join(F.broadcast(heavy), solve_col, "left").select(
-        F.col(solve_col).alias("id"),
-        n_salt.alias("n_salt"),
-        F.pmod(F.xxhash64(F.col(fixed_col)), n_salt).cast("int").alias("salt"),
-        "weight",
-        "factors",
-    )
-    return salted.repartition("id", "salt").sortWithinPartitions("id", "salt")
+def _systems(routing: Routing, fixed: DataFrame, rank: int, base: np.ndarray | None) -> DataFrame:
+    sent = fixed.select(F.col("id").alias("fixed"), head(F.col("factors"), rank).alias("factors")).join(routing.routes, "fixed")
+    rows = routing.cells.unionByName(sent, allowMissingColumns=True).repartitionById(routing.blocks, "block")
+    # Rows without an id, the factors, come first.
+    return rows.sortWithinPartitions(F.asc_nulls_first("id")).drop("block").mapInArrow(_accumulate(rank, base), _STEP_SCHEMA)
 
 
-def normal_equations(
-    train: DataFrame, fixed: DataFrame, side: str, rank: int = 40, max_group_rows: int = 2_000_000
-) -> DataFrame:
+def _summed(parts: DataFrame) -> DataFrame:
+    return parts.where("split").groupBy("id").agg(vector_sum_agg(F.col("a")).alias("a"), vector_sum_agg(F.col("b")).alias("b"))
+
+
+def normal_equations(train: DataFrame, fixed: DataFrame, side: str, folder: str, rank: int = 40, max_group_rows: int = _BLOCK_CELLS) -> DataFrame:
     """Per id of ``side``: a = Σ r·f·fᵀ (rank² values, row-major) and b = Σ (1 + r)·f."""
-    solve_col, fixed_col = SIDES[side]
-    fixed_r = fixed.select(F.col("id").alias(fixed_col), head(F.col("factors"), rank).alias("factors"))
-    heavy = heavy_ids(train, solve_col, max_group_rows)
-    parts = _salted(train, fixed_r, solve_col, fixed_col, heavy).mapInArrow(_accumulate(rank, None), _STEP_SCHEMA)
-    return parts.groupBy("id").agg(vector_sum_agg(F.col("a")).alias("a"), vector_sum_agg(F.col("b")).alias("b"))
+    routing = route(train, side, folder, max_group_rows)
+    parts = _systems(routing, fixed, rank, None)
+    whole = parts.where("not split").select("id", "a", "b")
+    return whole.unionByName(_summed(parts)) if routing.any_split else whole
 
 
 def implicit_step(
@@ -200,32 +208,25 @@ def implicit_step(
     out_path: str,
     rank: int = 40,
     reg: float = 0.8,
-    max_group_rows: int = 2_000_000,
-    heavy: DataFrame | None = None,
+    max_group_rows: int = _BLOCK_CELLS,
+    routing: Routing | None = None,
     gram: np.ndarray | None = None,
 ) -> DataFrame:
     """Solve every id of ``side`` ('song' or 'user') against the ``fixed`` factors.
 
     ``train`` has (user_id, song_id, weight); ``fixed`` has (id, factors) for the
-    other side, absent ids being zero; ``gram`` may pass its FᵀF when already
-    known. The result (id, factors) is written to
-    ``out_path`` and read back; ids without training cells have the zero vector
-    and are absent.
+    other side, absent ids being zero. ``routing`` and ``gram`` (FᵀF) may pass
+    what is already known. The result (id, factors) is written to ``out_path``
+    and read back; ids without training cells have the zero vector and are absent.
     """
-    solve_col, fixed_col = SIDES[side]
-    fixed_r = fixed.select(F.col("id").alias(fixed_col), head(F.col("factors"), rank).alias("factors"))
-    base = (gramian(fixed_r, rank) if gram is None else gram) + reg * np.eye(rank)
-    if heavy is None:
-        heavy = heavy_ids(train, solve_col, max_group_rows)
-    ordered = _salted(train, fixed_r, solve_col, fixed_col, heavy)
-    parts = ordered.mapInArrow(_accumulate(rank, base), _STEP_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK)
-    light = parts.where(F.col("factors").isNotNull()).select("id", "factors")
-    partial = (
-        parts.where(F.col("factors").isNull())
-        .groupBy("id")
-        .agg(vector_sum_agg(F.col("a")).alias("a"), vector_sum_agg(F.col("b")).alias("b"))
-    )
-    solved = partial.mapInArrow(_solve_heavy(rank, base), FACTOR_SCHEMA)
-    result = save_table(light.unionByName(solved), out_path)
+    if routing is None:
+        routing = route(train, side, f"{out_path}-routing", max_group_rows)
+    base = (gramian(fixed.select(head(F.col("factors"), rank).alias("factors")), rank) if gram is None else gram) + reg * np.eye(rank)
+    parts = _systems(routing, fixed, rank, base)
+    if not routing.any_split:
+        return save_table(parts.select("id", "factors"), out_path)
+    parts = parts.persist(StorageLevel.MEMORY_AND_DISK)
+    solved = _summed(parts).mapInArrow(_solve_heavy(rank, base), FACTOR_SCHEMA)
+    result = save_table(parts.where("not split").select("id", "factors").unionByName(solved), out_path)
     parts.unpersist()
     return result

@@ -7,7 +7,7 @@ costs only the stage in flight. Each history row is its own small table, so it
 is written exactly once however often the job restarts.
 
 Layout: ``cells``, ``quarantine``, ``split``, ``svd/users``, ``svd/songs``,
-``iter_<t>/songs``, ``iter_<t>/users``, ``history/iteration=<t>``,
+``routing``, ``iter_<t>/songs``, ``iter_<t>/users``, ``history/iteration=<t>``,
 ``final/iteration=<t>/users`` and ``songs``.
 """
 
@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from cadenza.operators import interactions as ops
 from cadenza.functions.vectors import head
 from cadenza.operators.factors import errors_and_objective, gramian, weighted_error
-from cadenza.operators.implicit import heavy_ids, implicit_step
+from cadenza.operators.implicit import implicit_step, route
 from cadenza.operators.split import holdout_split
 from cadenza.operators.svd import svd_model
 from cadenza.plans.matrix import dump_figures, read_play_lines
@@ -48,7 +48,7 @@ class ImplicitParams:
     reg: float = 0.8
     train_fraction: float = 0.8
     seed: int = 42
-    max_group_rows: int = 2_000_000
+    max_group_rows: int = 1 << 18
 
 
 class JobStopped(RuntimeError):
@@ -103,8 +103,8 @@ def run_iterations(
     Resumes from the last saved half-step under ``state``.
     """
     train = split.where(~F.col("is_validation")).select("user_id", "song_id", "weight")
-    heavy_song = heavy_ids(train, "song_id", p.max_group_rows).cache()
-    heavy_user = heavy_ids(train, "user_id", p.max_group_rows).cache()
+    route_songs = route(train, "song", f"{state}/routing/song", p.max_group_rows)
+    route_users = route(train, "user", f"{state}/routing/user", p.max_group_rows)
     users, songs = init_users, None
     # Each Gram matrix serves twice: as a step's left-hand side and in the loss.
     gram_users = None
@@ -122,13 +122,13 @@ def run_iterations(
                 if gram_users is None:
                     gram_users = gramian(users.select("id", head(F.col("factors"), p.rank).alias("factors")), p.rank)
                 songs = implicit_step(
-                    train, users, "song", sp, p.rank, p.reg, p.max_group_rows, heavy=heavy_song, gram=gram_users
+                    train, users, "song", sp, p.rank, p.reg, p.max_group_rows, routing=route_songs, gram=gram_users
                 )
             if stop_after == ("song", t):
                 raise JobStopped(f"stopped after the song step of iteration {t}")
             gram_songs = gramian(songs, p.rank)
             users = implicit_step(
-                train, songs, "user", up, p.rank, p.reg, p.max_group_rows, heavy=heavy_user, gram=gram_songs
+                train, songs, "user", up, p.rank, p.reg, p.max_group_rows, routing=route_users, gram=gram_songs
             )
             gram_users = gramian(users, p.rank)
             if stop_after == ("user", t):

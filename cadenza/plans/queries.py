@@ -273,7 +273,7 @@ def random_start_factors(spark: SparkSession, root: str, seed: int = 42, rank: i
 def normal_equations(spark: SparkSession, root: str) -> DataFrame:
     m = _matrix(spark, root)
     weighted = m.weighted()
-    ne = normal_equations_op(weighted, _built_songs(spark, m.shape.n_songs), "user", RANK)
+    ne = normal_equations_op(weighted, _built_songs(spark, m.shape.n_songs), "user", new_run_dir(spark, "normal-equations"), RANK)
     return ne.select(F.col("id").alias("user_id"), "a", "b")
 
 
