@@ -5,8 +5,9 @@ Spark (each listener's sparse row adds its outer product to a dense per-task
 accumulator; rows of the partial matrices are summed by a JVM vector
 aggregate), eigendecomposed on the driver (a fixed n_songs² summary), and the
 listener side is recovered by a join and a sum, U = R·V·Σ⁻¹. No pair of cells
-is ever emitted as a row. For wider catalogues σ and V come from Spark's own
-``computeSVD``, which forms no n_songs² matrix.
+is ever emitted as a row. Wider catalogues take ``block_lanczos``, where every
+matrix with a row per song or listener is a Spark table and the driver holds
+only products of such tables, a few hundred rows square.
 
 Approximate route, for wide catalogues: randomized block subspace iteration
 (Halko, Martinsson and Tropp, 2011). Every product with R or Rᵀ is a join of
@@ -18,8 +19,6 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.mllib.linalg import Vectors
-from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -89,17 +88,6 @@ def column_gram(train: DataFrame, n_songs: int) -> np.ndarray:
     return g
 
 
-def wide_right_vectors(train: DataFrame, n_songs: int, rank: int) -> tuple[np.ndarray, np.ndarray]:
-    """σ and V by Lanczos iterations, which only multiply by RᵀR on Spark; the driver holds n_songs × rank values."""
-    row = F.collect_list(F.struct("song_id", "weight")).alias("cells")
-    listeners = train.groupBy("user_id").agg(row).select("cells").rdd
-    vectors = listeners.map(lambda r: Vectors.sparse(n_songs, {c["song_id"] - 1: c["weight"] for c in r["cells"]}))
-    found = RowMatrix(vectors, numCols=n_songs).computeSVD(rank, computeU=False, rCond=_ZERO_RTOL)
-    sigma, v = np.zeros(rank), np.zeros((n_songs, rank))
-    sigma[: len(found.s)], v[:, : len(found.s)] = found.s.toArray(), found.V.toArray()
-    return sigma, _fix_signs(v)
-
-
 def _fix_signs(v: np.ndarray) -> np.ndarray:
     """Make the largest-magnitude entry of each column positive."""
     pick = np.argmax(np.abs(v), axis=0)
@@ -134,26 +122,27 @@ def svd_model(
     Songs and users without training cells have zero vectors and are absent.
     Requires rank < n_songs.
     """
-    spark = train.sparkSession
     if rank >= n_songs:
         raise ValueError("rank must be below the number of songs")
-    if n_songs <= DENSE_GRAM_SONGS:
-        g = column_gram(train, n_songs)
-        sigma, v = top_singular(g, rank)
-        present = np.flatnonzero(np.diag(g) > 0)
-    else:
-        sigma, v = wide_right_vectors(train, n_songs, rank)
-        present = np.sort([r["song_id"] - 1 for r in train.where("weight != 0").select("song_id").distinct().collect()]).astype(int)
+    if n_songs > DENSE_GRAM_SONGS:
+        sigma, v = block_lanczos(train, n_songs, rank)
+        songs = _times(v, "id", "m", np.diag(sigma)).withColumnRenamed("m", "factors")
+        return sigma, _left_vectors(train, v.select(F.col("id").alias("song_id"), F.col("m").alias("v")), sigma), songs
+    g = column_gram(train, n_songs)
+    sigma, v = top_singular(g, rank)
+    present = np.flatnonzero(np.diag(g) > 0)
+    v_rows = _song_rows(train.sparkSession, v, present)
+    songs = _song_rows(train.sparkSession, v * sigma, present).select(F.col("song_id").alias("id"), F.col("v").alias("factors"))
+    return sigma, _left_vectors(train, F.broadcast(v_rows), sigma), songs
+
+
+def _left_vectors(train: DataFrame, v: DataFrame, sigma: np.ndarray) -> DataFrame:
+    """U = R·V·Σ⁻¹ as (id, factors); directions with σ = 0 are zero."""
     inv = np.where(sigma > 0, 1.0 / np.where(sigma > 0, sigma, 1.0), 0.0)
-    v_rows = _song_rows(spark, v, present)
-    songs = _song_rows(spark, v * sigma, present).select(F.col("song_id").alias("id"), F.col("v").alias("factors"))
-    contrib = train.select("user_id", "song_id", "weight").join(F.broadcast(v_rows) if n_songs * rank <= 8_000_000 else v_rows, "song_id")
-    sums = sum_vectors(contrib, ["user_id"], F.col("v"), rank, "s", F.col("weight"))
+    contrib = train.select("user_id", "song_id", "weight").join(v, "song_id")
+    sums = sum_vectors(contrib, ["user_id"], F.col("v"), len(sigma), "s", F.col("weight"))
     inv_lit = F.array(*[F.lit(float(x)) for x in inv])
-    users = sums.select(
-        F.col("user_id").alias("id"), F.zip_with("s", inv_lit, lambda a, b: a * b).alias("factors")
-    )
-    return sigma, users, songs
+    return sums.select(F.col("user_id").alias("id"), F.zip_with("s", inv_lit, lambda a, b: a * b).alias("factors"))
 
 
 # ---------------------------------------------------------------- approximate
@@ -177,17 +166,17 @@ def _times(df: DataFrame, key: str, col: str, m: np.ndarray) -> DataFrame:
     return df.select(key, col).mapInArrow(_right_multiply(m, col, col), schema)
 
 
-def _orthonormalize(df: DataFrame, key: str, col: str, width: int, path: str, passes: int = 1) -> tuple[DataFrame, int]:
+def _orthonormalize(df: DataFrame, key: str, col: str, width: int, path: str, passes: int = 1, floor: float = 0.0) -> tuple[DataFrame, int]:
     """Make the columns of a tall table orthonormal (eigen-QR, ``passes`` times).
 
     Q = Y·V·Λ^(−1/2) from the eigendecomposition YᵀY = VΛVᵀ of an l × l Gram
-    matrix; directions with a negligible eigenvalue are dropped, so a
-    rank-deficient block shrinks instead of failing. Returns (Q, its width).
+    matrix; directions with a negligible eigenvalue, or one up to ``floor``, are dropped,
+    so a rank-deficient block shrinks instead of failing. Returns (Q, its width).
     """
     for i in range(passes):
         g = gramian(df.select(F.col(col).alias("factors")), width)
         vals, vecs = np.linalg.eigh(g)
-        keep = vals > 1e-12 * max(vals.max(), 1e-300)
+        keep = vals > max(1e-12 * vals.max(), 1e-300, floor)
         m = vecs[:, keep] / np.sqrt(vals[keep])[None, :]
         df = save_table(_times(df, key, col, m), f"{path}-{i}")
         width = int(keep.sum())
@@ -236,3 +225,60 @@ def approx_svd(
     inv = np.where(sigma > 0, 1.0 / np.where(sigma > 0, sigma, 1.0), 0.0)
     v = _times(z, "id", "m", u_small * inv[None, :])
     return sigma, v
+
+
+# ---------------------------------------------------------------- wide catalogues
+
+
+def block_lanczos(
+    train: DataFrame, n_songs: int, rank: int, tol: float = 1e-7, max_width: int = 480, max_steps: int = 100, seed: int = 7
+) -> tuple[np.ndarray, DataFrame]:
+    """σ (descending) and V (id = song_id, m) by block Lanczos on A = RᵀR.
+
+    The table ``space`` has a row per song: its entries ``q`` in an orthonormal
+    basis Q, and ``a`` in A·Q. One Gram matrix of both gives the best vectors
+    within Q and their residuals ‖A·v − σ²·v‖. While one is above ``tol``·σ₁², a
+    step adds what A makes of the newest columns beyond Q: a join and a sum with
+    R, and one with Rᵀ. A basis of ``max_width`` columns is cut back to its best.
+    """
+    work = new_run_dir(train.sparkSession, "lanczos")
+    def image(block: DataFrame, width: int) -> DataFrame:
+        return _multiply(train, _multiply(train, block, "song_id", "user_id", width), "user_id", "song_id", width)
+
+    newest = min(rank + 8, n_songs)
+    draws = train.sparkSession.range(1, n_songs + 1).select("id", normal_factors(F.col("id"), newest, seed).alias("m"))
+    block, newest = _orthonormalize(image(draws, newest), "id", "m", newest, f"{work}/start", 2)
+    space, size = block.select("id", F.array().cast("array<double>").alias("q"), F.array().cast("array<double>").alias("a")), 0
+    for step in range(max_steps):
+        if newest:
+            added = block.join(image(block, newest).withColumnRenamed("m", "am"), "id")
+            space = save_table(space.join(added, "id").select("id", F.concat("q", "m").alias("q"), F.concat("a", "am").alias("a")), f"{work}/space-{step}")
+            size += newest
+        g = gramian(space.select(F.concat("q", "a").alias("factors")), 2 * size)
+        values, vectors = np.linalg.eigh((g[:size, size:] + g[size:, :size]) / 2)
+        values, vectors = values[::-1], vectors[:, ::-1]
+        best = vectors[:, :rank]
+        residuals = np.einsum("ik,ij,jk->k", best, g[size:, size:], best) - values[:rank] ** 2
+        if not newest or residuals.max() <= (tol * values[0]) ** 2:
+            break
+        if size + newest > max_width:
+            lead = np.kron(np.eye(2), vectors[:, : rank + 8])
+            size = newest = lead.shape[1] // 2
+            cut = _times(space.select("id", F.concat("q", "a").alias("m")), "id", "m", lead)
+            space = save_table(cut.select("id", F.slice("m", 1, size).alias("q"), F.slice("m", size + 1, size).alias("a")), f"{work}/cut-{step}")
+            g = lead.T @ g @ lead
+        # A·(newest columns) without its part in Q; cleaned twice, for the first time leaves rounding errors.
+        beyond = np.vstack([-g[:size, 2 * size - newest :], np.eye(size)[:, size - newest :]])
+        least = 1e-24 * np.trace(g[size:, size:])
+        rest = _times(space.select("id", F.concat("q", "a").alias("m")), "id", "m", beyond)
+        block, newest = _orthonormalize(rest, "id", "m", newest, f"{work}/rest-{step}", floor=least)
+        if newest:
+            beside = space.join(block, "id").select("id", F.concat("q", "m").alias("m"))
+            again = gramian(beside.select(F.col("m").alias("factors")), size + newest)
+            rest = _times(beside, "id", "m", np.vstack([-again[:size, size:], np.eye(newest)]))
+            block, newest = _orthonormalize(rest, "id", "m", newest, f"{work}/block-{step}")
+    sigma, v = np.zeros(rank), np.zeros((size, rank))
+    sigma[: len(values[:rank])] = np.sqrt(np.clip(values[:rank], 0, None))
+    sigma[sigma < _ZERO_RTOL * sigma[0]] = 0.0
+    v[:, : best.shape[1]] = best
+    return sigma, save_table(_times(space.select("id", F.col("q").alias("m")), "id", "m", v * (sigma > 0)), f"{work}/v")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cadenza.functions.text import is_count, is_digits
 from cadenza.operators.split import holdout_split
-from cadenza.operators.svd import svd_model
+from cadenza.operators.svd import block_lanczos, svd_model
 from cadenza.plans import queries as q, regression_job
 from cadenza.plans.implicit_job import ImplicitParams, fit_implicit
 from cadenza.session import list_names, new_run_dir, work_root
@@ -80,3 +80,17 @@ def test_ingest_jobs_write_their_tables(spark, sf001):
 def test_number_patterns_match_whole_values(spark):
     rows = spark.createDataFrame([("4",), ("4.0",), (".5",), ("4\n",), ("1e3",), ("-3",)], "x string")
     assert [tuple(r) for r in rows.select(is_count(F.col("x")), is_digits(F.col("x"))).collect()] == [(True, True), (True, False), (False, False), (False, False), (True, False), (True, False)]
+
+
+def test_block_lanczos_cuts_its_basis_back(spark):
+    """A slowly falling spectrum needs more columns than the basis may hold."""
+    draw = np.random.default_rng(6)
+    r = (draw.random((90, 150)) < 0.2) * draw.random((90, 150)) * np.linspace(2, 1, 150)
+    table = spark.createDataFrame([(int(u) + 1, int(s) + 1, float(r[u, s])) for u, s in zip(*np.nonzero(r))], "user_id long, song_id long, weight double")
+    sigma, v = block_lanczos(table, 150, 4, max_width=36)
+    u, s, want = np.linalg.svd(r, full_matrices=False)
+    np.testing.assert_allclose(sigma, s[:4], rtol=1e-9)
+    got = np.zeros((150, 4))
+    for row in v.collect():
+        got[row["id"] - 1] = row["m"]
+    np.testing.assert_allclose(np.abs(want[:4] @ got), np.eye(4), atol=1e-5)
