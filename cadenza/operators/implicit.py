@@ -106,15 +106,40 @@ def route(train: DataFrame, side: str, folder: str, max_group_rows: int = _BLOCK
     return Routing(cells, routes, (last or 0) + 1, bool(split))
 
 
+def with_factors(batches, rank: int):
+    """The cells of one block, sorted by id behind the block's factors, each batch with its factors.
+
+    A fixed id without factors is the zero vector.
+    """
+    found: list[tuple[np.ndarray, np.ndarray]] = []
+    ids, factors = np.zeros(0, np.int64), np.zeros((0, rank))
+    for batch in batches:
+        n_factors = batch.column("id").null_count
+        if n_factors:
+            sent = batch.slice(0, n_factors)
+            found.append((sent.column("fixed").to_numpy(), factor_matrix(sent, "factors", rank)))
+            batch = batch.slice(n_factors)
+        if not batch.num_rows:
+            continue
+        if found:
+            ids, factors = (np.concatenate(c) for c in zip(*found))
+            order = np.argsort(ids, kind="stable")
+            ids, factors, found = ids[order], factors[order], []
+        fixed = batch.column("fixed").to_numpy()
+        if not len(ids):
+            yield batch, np.zeros((len(fixed), rank))
+            continue
+        at = np.minimum(np.searchsorted(ids, fixed), len(ids) - 1)
+        yield batch, factors[at] * (ids[at] == fixed)[:, None]
+
+
 def _accumulate(rank: int, base: np.ndarray | None):
-    """Arrow function over one block, factors first, then cells by id: solved ids, or the systems of split ones.
+    """Arrow function over one block: solved ids, or the systems of split ones.
 
     With ``base`` None nothing is solved, and every id returns its system.
     """
 
     def run(batches):
-        found: list[tuple[np.ndarray, np.ndarray]] = []
-        ids, factors = np.zeros(0, np.int64), np.zeros((0, rank))
         open_ = None  # id, split, a, b of the id that the last batch ended in
         done: list = []
 
@@ -129,24 +154,9 @@ def _accumulate(rank: int, base: np.ndarray | None):
             done.clear()
             return pa.RecordBatch.from_arrays(columns, names=_STEP_SCHEMA.names)
 
-        for batch in batches:
-            n_factors = batch.column("id").null_count
-            if n_factors:
-                head_ = batch.slice(0, n_factors)
-                found.append((head_.column("fixed").to_numpy(), factor_matrix(head_, "factors", rank)))
-                batch = batch.slice(n_factors)
-            if not batch.num_rows:
-                continue
-            if found:
-                ids, factors = (np.concatenate(c) for c in zip((ids, factors), *found))
-                order = np.argsort(ids, kind="stable")
-                ids, factors, found = ids[order], factors[order], []
-            solve, fixed = batch.column("id").to_numpy(), batch.column("fixed").to_numpy()
-            r, split = batch.column("weight").to_numpy(), batch.column("split").to_numpy(zero_copy_only=False)
-            at = np.searchsorted(ids, fixed)
-            at[at == len(ids)] = 0
-            # A fixed id without factors is the zero vector.
-            f = factors[at] * (ids[at] == fixed)[:, None] if len(ids) else np.zeros((len(fixed), rank))
+        for batch, f in with_factors(batches, rank):
+            solve, r = batch.column("id").to_numpy(), batch.column("weight").to_numpy()
+            split = batch.column("split").to_numpy(zero_copy_only=False)
             weighted = f * r[:, None]
             starts = np.flatnonzero(np.r_[True, solve[1:] != solve[:-1]])
             sums = np.add.reduceat(f + weighted, starts)
@@ -182,11 +192,16 @@ def _solve_heavy(rank: int, base: np.ndarray):
     return run
 
 
-def _systems(routing: Routing, fixed: DataFrame, rank: int, base: np.ndarray | None) -> DataFrame:
+def in_blocks(routing: Routing, fixed: DataFrame, rank: int) -> DataFrame:
+    """Every block's factors, once each, then its cells sorted by id."""
     sent = fixed.select(F.col("id").alias("fixed"), head(F.col("factors"), rank).alias("factors")).join(routing.routes, "fixed")
     rows = routing.cells.unionByName(sent, allowMissingColumns=True).repartitionById(routing.blocks, "block")
     # Rows without an id, the factors, come first.
-    return rows.sortWithinPartitions(F.asc_nulls_first("id")).drop("block").mapInArrow(_accumulate(rank, base), _STEP_SCHEMA)
+    return rows.sortWithinPartitions(F.asc_nulls_first("id")).drop("block")
+
+
+def _systems(routing: Routing, fixed: DataFrame, rank: int, base: np.ndarray | None) -> DataFrame:
+    return in_blocks(routing, fixed, rank).mapInArrow(_accumulate(rank, base), _STEP_SCHEMA)
 
 
 def _summed(parts: DataFrame) -> DataFrame:

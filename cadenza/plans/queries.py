@@ -28,7 +28,8 @@ from cadenza.operators.factors import (
 from cadenza.operators.implicit import implicit_step, normal_equations as normal_equations_op
 from cadenza.operators.ranking import rank_desc
 from cadenza.operators.sketches import approx_similar
-from cadenza.operators.recommend import recommend, score_all, similar
+from cadenza.operators.explain import explain
+from cadenza.operators.recommend import held_out_percentiles, recommend, score_all, similar
 from cadenza.operators.svd import approx_svd, svd_model as svd_model_op
 from cadenza.plans import explicit_job, regression_job
 from cadenza.plans.implicit_job import (
@@ -332,6 +333,8 @@ def _fitted(spark: SparkSession, root: str, start: str = "stored", seed: int = 4
         m = _matrix(spark, root)
         if start == "stored":
             init = _start_users(spark, root)
+        elif start == "svd":
+            init = _svd(spark, root)[1]
         else:
             init = random_start_factors(spark, root, seed).select(F.col("user_id").alias("id"), "factors")
         _memo[key] = fit_implicit_job(spark, m.split(), init, new_run_dir(spark, f"fit-{start}"), ImplicitParams())
@@ -393,6 +396,52 @@ def holdout_hit_rate(spark: SparkSession, root: str) -> DataFrame:
     return out.withColumn("hit_rate", F.col("hits") / F.least(F.lit(10), F.col("n_validation")))
 
 
+def explain_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """For every recommended song, the three played songs that its score rests on most."""
+    train = _matrix(spark, root).split().where(~F.col("is_validation"))
+    top = recommend_top_songs(spark, root)
+    return explain(top, train, _fitted(spark, root)[2], new_run_dir(spark, "reasons"), 3, RANK, 0.8)
+
+
+def compare_recommenders(spark: SparkSession, root: str) -> DataFrame:
+    """Mean percentile of the held-out songs under four models: popularity, SVD, implicit ALS, and ALS started from the SVD."""
+    m = _matrix(spark, root)
+    split = m.split()
+    held, seen = split.where("is_validation"), split.where("not is_validation")
+    plays = seen.groupBy(F.col("song_id").alias("id")).agg(F.array(F.count("*").cast("double")).alias("factors"))
+    everyone = held.select(F.col("user_id").alias("id"), F.array(F.lit(1.0)).alias("factors")).distinct()
+    models = {
+        "popularity": (everyone, plays, 1),
+        "svd": (*_svd(spark, root)[1:], RANK),
+        "implicit": (*_fitted(spark, root)[1:], RANK),
+        "svd_implicit": (*_fitted(spark, root, "svd")[1:], RANK),
+    }
+    rows = []
+    for name, (users, songs, rank) in models.items():
+        places = held_out_percentiles(held, seen, users, songs, rank, _catalogue(spark, m.shape.n_songs))
+        rows.append((name, *places.agg(F.count("*"), F.avg("percentile")).first()))
+    return spark.createDataFrame(rows, "model string, n_cells long, mean_percentile double")
+
+
+def cold_songs(spark: SparkSession, root: str) -> DataFrame:
+    """Songs without a training cell, which no model can score, with their held-out cells."""
+    cells = _matrix(spark, root).split().groupBy("song_id").agg(F.count_if(~F.col("is_validation")).alias("train"), F.count_if("is_validation").alias("held"))
+    songs = table(spark, root, "songs").select("song_id").distinct().join(cells, "song_id", "left")
+    return songs.where(F.coalesce("train", F.lit(0)) == 0).select("song_id", F.coalesce("held", F.lit(0)).alias("validation_cells"))
+
+
+def implicit_rank_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """Errors of implicit ALS at several ranks after the last iteration, from the same split and starting factors."""
+    rows = []
+    for rank in (10, 20, RANK):
+        if rank == RANK:
+            history = _fitted(spark, root)[0]
+        else:
+            history = fit_implicit_job(spark, _matrix(spark, root).split(), _start_users(spark, root, rank), new_run_dir(spark, f"rank-{rank}"), ImplicitParams(rank=rank))[0]
+        rows.append(history.orderBy(F.desc("iteration")).select(F.lit(rank).alias("rank"), "train_error", "validation_error").first())
+    return spark.createDataFrame(rows, "rank int, train_error double, validation_error double")
+
+
 def similar_songs(spark: SparkSession, root: str) -> DataFrame:
     _, _, songs = _fitted(spark, root)
     return similar(songs, 10, RANK)
@@ -415,6 +464,8 @@ def _svd(spark: SparkSession, root: str):
     key = ("svd", spark.sparkContext.applicationId, tables_stamp(spark, root))
     if key not in _memo:
         m = _matrix(spark, root)
+        if RANK >= min(m.shape.n_users, m.shape.n_songs):
+            raise ValueError(f"{RANK} singular values need more than {RANK} listeners and songs")
         train = m.split().where(~F.col("is_validation")).select("user_id", "song_id", "weight")
         sigma, users, songs = svd_model_op(train, m.shape.n_songs, RANK)
         run = new_run_dir(spark, "svd")
