@@ -37,7 +37,7 @@ from pyspark.sql import types as T
 
 from cadenza.functions.vectors import head, vector_sum_agg
 from cadenza.operators.factors import factor_matrix, gramian
-from cadenza.session import path_exists, save_table
+from cadenza.session import new_run_dir, path_exists, save_table
 
 SIDES = {"song": ("song_id", "user_id"), "user": ("user_id", "song_id")}
 
@@ -235,7 +235,7 @@ def implicit_step(
     and read back; ids without training cells have the zero vector and are absent.
     """
     if routing is None:
-        routing = route(train, side, f"{out_path}-routing", max_group_rows)
+        routing = route(train, side, new_run_dir(train.sparkSession, "routing"), max_group_rows)
     base = (gramian(fixed.select(head(F.col("factors"), rank).alias("factors")), rank) if gram is None else gram) + reg * np.eye(rank)
     parts = _systems(routing, fixed, rank, base)
     if not routing.any_split:
