@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,9 +32,11 @@ class Matrix:
     root: str
     shape: MatrixShape
     work: str
+    before: datetime | None = None  # only reports from before this moment
 
     def reports(self) -> DataFrame:
-        return table(self.spark, self.root, "play_counts")
+        reports = table(self.spark, self.root, "play_counts")
+        return reports if self.before is None else reports.where(F.col("reported_at") < moment(self.before))
 
     def valid(self) -> DataFrame:
         return ops.valid_reports(self.reports(), self.shape)
@@ -65,8 +68,13 @@ class Matrix:
         return getattr(self, key)
 
 
-def matrix_from_reports(spark: SparkSession, root: str, label: str = "matrix") -> Matrix:
-    return Matrix(spark, root, matrix_shape(spark, root), new_run_dir(spark, label))
+def moment(at: datetime) -> Column:
+    """A timestamp literal that no session time zone shifts."""
+    return F.timestamp_seconds(F.lit(int(at.timestamp())))
+
+
+def matrix_from_reports(spark: SparkSession, root: str, label: str = "matrix", before: datetime | None = None) -> Matrix:
+    return Matrix(spark, root, matrix_shape(spark, root), new_run_dir(spark, label), before)
 
 
 def read_play_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ model is shared by the queries that score it (keyed by folder and settings).
 
 from __future__ import annotations
 
-import math
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +31,7 @@ from cadenza.operators.sketches import approx_similar
 from cadenza.operators.explain import explain
 from cadenza.operators.recommend import held_out_percentiles, recommend, score_all, similar
 from cadenza.operators.svd import approx_svd, svd_model as svd_model_op
-from cadenza.plans import explicit_job, regression_job
+from cadenza.plans import explicit_job, publishing, regression_job
 from cadenza.plans.implicit_job import (
     ImplicitParams,
     JobStopped,
@@ -408,10 +408,8 @@ def compare_recommenders(spark: SparkSession, root: str) -> DataFrame:
     m = _matrix(spark, root)
     split = m.split()
     held, seen = split.where("is_validation"), split.where("not is_validation")
-    plays = seen.groupBy(F.col("song_id").alias("id")).agg(F.array(F.count("*").cast("double")).alias("factors"))
-    everyone = held.select(F.col("user_id").alias("id"), F.array(F.lit(1.0)).alias("factors")).distinct()
     models = {
-        "popularity": (everyone, plays, 1),
+        "popularity": (*publishing.popularity_model(seen, held), 1),
         "svd": (*_svd(spark, root)[1:], RANK),
         "implicit": (*_fitted(spark, root)[1:], RANK),
         "svd_implicit": (*_fitted(spark, root, "svd")[1:], RANK),
@@ -442,6 +440,22 @@ def implicit_rank_sweep(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "rank int, train_error double, validation_error double")
 
 
+def publish_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """The published lists: rank chosen on held-out cells, model refitted on all of them."""
+    return publishing.publish(spark, root, implicit_rank_sweep(spark, root), _start_users(spark, root))
+
+
+def monthly_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How high the model would have ranked the songs that listeners first played in April and in May 2026."""
+    april, may, june = (datetime(2026, month, 1, tzinfo=timezone.utc) for month in (4, 5, 6))
+    return publishing.backtest(spark, root, _start_users(spark, root), [(april, may), (may, june)])
+
+
+def refresh_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Lists after the last day of May 2026, on the song factors of the day before."""
+    return publishing.refresh(spark, root, _start_users(spark, root), datetime(2026, 5, 31, tzinfo=timezone.utc))
+
+
 def similar_songs(spark: SparkSession, root: str) -> DataFrame:
     _, _, songs = _fitted(spark, root)
     return similar(songs, 10, RANK)
