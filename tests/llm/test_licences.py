@@ -49,3 +49,46 @@ def test_known_notices_of_documents(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
     want = docs.where(r"text rlike '(Licensed|Released|licensed) under (the )?(Apache License, Version 2.0|CC BY-NC 4.0|MIT License|GNU General Public License, version 3)\\.'").select("doc_id")
     assert want.count() > 5 and want.exceptAll(licences.document_licences(spark, sf01).where("size(licences) > 0").select("doc_id")).count() == 0
+
+
+GNU = "This {} is free software{} you can redistribute it and/or modify\nit under the terms of the GNU {}General Public License as published by\nthe Free Software Foundation{} either version {} of the License, or\n(at your option) any later version.\n\nThis program is distributed in the hope that it will be useful."
+NOTICES = {
+    "GPL-2.0-or-later": GNU.format("program", ";", "", ";", "2"),
+    "GPL-3.0-or-later": "# " + GNU.format("program", ":", "", ",", "3").replace("\n", "\n# "),
+    "LGPL-2.1-or-later": GNU.format("library", ";", "Lesser ", ";", "2.1"),
+    "LGPL-3.0-or-later": GNU.format("library", ":", "Lesser ", ",", "3"),
+    "AGPL-3.0-or-later": GNU.format("program", ":", "Affero ", ",", "3"),
+    "GPL-2.0-only": "GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991\n\nCopyright (C) 1989",
+    "GPL-3.0-only": "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\nCopyright (C) 2007",
+    "LGPL-2.1-only": "GNU LESSER GENERAL PUBLIC LICENSE\n   Version 2.1, February 1999\n\nCopyright",
+    "LGPL-3.0-only": "GNU LESSER GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\nCopyright",
+    "AGPL-3.0-only": "GNU AFFERO GENERAL PUBLIC LICENSE\n   Version 3, 19 November 2007\n\nCopyright",
+    "Apache-2.0": 'Copyright 2020 Someone\n\nLicensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in compliance with the License.\nYou may obtain a copy of the License at\n\n    http://www.apache.org/licenses/LICENSE-2.0\n\nUnless required by applicable law or agreed to in writing, software\ndistributed under the License is distributed on an "AS IS" BASIS,\nWITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.\nSee the License for the specific language governing permissions and\nlimitations under the License.',
+    "MIT": "This project is licensed under the MIT License - see the LICENSE file for details.",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "BSD-2-Clause": "This library is released under the BSD 2-Clause License.",
+    "BSD-3-Clause": "The code is available under the 3-Clause BSD License.",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    "EPL-2.0": "Eclipse Public License - v 2.0\n\nTHE ACCOMPANYING PROGRAM IS PROVIDED",
+    "BSL-1.0": "Distributed under the Boost Software License, Version 1.0.\n(See accompanying file LICENSE_1_0.txt)",
+    "Unlicense": "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy",
+    "CC0-1.0": "Creative Commons Legal Code\n\nCC0 1.0 Universal\n\nwords",
+    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "CC-BY-NC-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+}
+
+
+def test_standard_notice_and_spdx_line_of_every_licence(spark):
+    assert set(NOTICES) == {name for name, _ in licences.RULES}
+    cases = [(text, [name]) for name, text in NOTICES.items()]
+    cases += [(f"// SPDX-License-Identifier: {name}\n// more words\nint main() {{}}", [name]) for name in NOTICES]
+    cases += [
+        ("/* SPDX-License-Identifier: MIT OR Apache-2.0 */", ["Apache-2.0", "MIT"]),
+        ("SPDX-License-Identifier: GPL-2.0+", ["GPL-2.0-or-later"]),
+        ("This file is not licensed under the MIT License.", []),
+        ("She had her licence to drive, and permission.", []),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    out = {r["doc_id"]: r["licences"] for r in licences.find_licences(docs).collect()}
+    assert [(t, out[i]) for i, (t, _) in enumerate(cases)] == cases
