@@ -12,7 +12,7 @@ through Spark's driver, and to every executor, is a row for each leaf.
 
 Defined results: a null in a level of the tree is a node of its own, ``unknown``. Texts that are
 null or without a word have no tokens and are left out. Repeated rows count each time and enter
-an epoch together. An empty
+an epoch together. A node of weight 0 gives nothing, and its siblings take its share. An empty
 table gives an empty mix.
 """
 
@@ -52,10 +52,12 @@ def leaf_budgets(tokens: dict[Path, int], budget: float, weights: dict[Path, flo
     capacity: dict[Path, float] = defaultdict(float)
     children: dict[Path, set[Path]] = defaultdict(set)
     for leaf, n in tokens.items():
-        for depth in range(len(leaf) + 1):
-            capacity[leaf[:depth]] += n * max_epochs
+        reaches = True  # nothing above a node of weight 0 can use its tokens
+        for depth in range(len(leaf), -1, -1):
+            capacity[leaf[:depth]] += n * max_epochs * reaches
             if depth:
                 children[leaf[: depth - 1]].add(leaf[:depth])
+                reaches = reaches and weights.get(leaf[:depth], 1.0) > 0
     given = {(): min(budget, capacity[()])}
     for depth in range(max(map(len, tokens), default=0)):
         for node in [n for n in given if len(n) == depth]:

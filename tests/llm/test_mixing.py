@@ -13,6 +13,13 @@ def test_shortage_goes_to_siblings_before_ancestors():
     assert mixing.leaf_budgets(tokens, 100, {("a",): 3.0, ("b",): 1.0}, 2)[("b", "x")] == 40
 
 
+def test_nodes_of_weight_zero_leave_the_budget_to_others():
+    tokens = {("a", "x"): 100, ("a", "y"): 1000, ("b", "x"): 1110}
+    assert mixing.leaf_budgets(tokens, 500, {("a", "y"): 0.0}, 1) == {("a", "x"): 100, ("a", "y"): 0, ("b", "x"): 400}
+    assert mixing.leaf_budgets(tokens, 500, {("a",): 0.0}, 1) == {("a", "x"): 0, ("a", "y"): 0, ("b", "x"): 500}
+    assert mixing.leaf_budgets(tokens, 5000, {("b", "x"): 0.0}, 1) == {("a", "x"): 100, ("a", "y"): 1000, ("b", "x"): 0}
+
+
 def test_leaves_take_the_prefix_that_reaches_their_budget(spark):
     rows = [(i, " ".join(["w"] * (1 + i % 7)), "s" + str(min(i % 10, 4))) for i in range(3000)] + [(None, None, None), (1, "", "s1"), (2, "w w", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string").selectExpr("*", "1 as n", "2 as rest")
