@@ -9,8 +9,9 @@ shingle of its signature, so the search misses nothing. Candidates are confirmed
 the shingles themselves.
 
 Words are lower-cased runs of letters, digits and underscores. Defined results: texts that are
-null or have no word match nothing. An item shorter than a shingle matches the documents that
-consist of exactly its words. Repeated documents are reported each, repeated items once per id.
+null or have no word match nothing. An item shorter than a shingle is a shingle of its own length
+and is looked up among a document's word runs of that length. Repeated documents are reported
+each, repeated items once per id.
 """
 
 from __future__ import annotations
@@ -64,13 +65,14 @@ class ItemIndex:
             if words := _WORD.findall((text or "").lower()):
                 own = dict(zip(_shingle_hashes(words, size, known).tolist(), self.texts(words, range(max(1, len(words) - size + 1)))))
                 partitions[len(own).bit_length()].append(len(self.shingles))
-                self.shingles.append((item_id, len(words) < size, frozenset(own.values())))
+                self.shingles.append((item_id, min(size, len(words)), frozenset(own.values())))
                 hashes.append(sorted(own))
         for members in partitions.values():
             k = max(self.may_lack(len(hashes[i])) for i in members) + 1
             for i in members:
                 for h in hashes[i][:k]:
                     self.by_hash[h].append(i)
+        self.sizes = sorted({n for _, n, _ in self.shingles})
         self.signature = np.array(sorted(self.by_hash), np.uint64)
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
         self.filter[self.signature >> np.uint64(64 - _FILTER_BITS)] = True
@@ -78,21 +80,24 @@ class ItemIndex:
     def may_lack(self, n: int) -> int:
         return n - math.ceil(self.threshold * n - 1e-9)
 
-    def texts(self, words: list[str], starts) -> list[str]:
-        return [" ".join(words[i : i + self.size]) for i in starts]
+    def texts(self, words: list[str], starts, size: int | None = None) -> list[str]:
+        return [" ".join(words[i : i + (size or self.size)]) for i in starts]
 
     def leaks(self, text: str | None, known: _WordHashes) -> list[tuple[int, float]]:
         """Ids of the items that the text contains, each with the share of its shingles found."""
         words = _WORD.findall((text or "").lower())
         if not words or not len(self.signature):
             return []
-        hashes = _shingle_hashes(words, self.size, known)
-        likely = hashes[self.filter[hashes >> np.uint64(64 - _FILTER_BITS)]]
-        candidates = {i for h in set(likely.tolist()) if h in self.by_hash for i in self.by_hash[h]}
-        if not candidates:
-            return []
-        own = set(self.texts(words, range(len(hashes))))
-        found = [(item_id, len(own & shingles) / len(shingles)) for item_id, short, shingles in (self.shingles[i] for i in candidates) if not short or len(words) < self.size]
+        found = []
+        for size in self.sizes:
+            if size > len(words):
+                break
+            hashes = _shingle_hashes(words, size, known)
+            likely = hashes[self.filter[hashes >> np.uint64(64 - _FILTER_BITS)]]
+            candidates = {i for h in set(likely.tolist()) if h in self.by_hash for i in self.by_hash[h] if self.shingles[i][1] == size}
+            if candidates:
+                own = set(self.texts(words, range(len(hashes)), size))
+                found += [(item_id, len(own & shingles) / len(shingles)) for item_id, _, shingles in (self.shingles[i] for i in candidates)]
         return sorted((i, share) for i, share in found if share >= self.threshold - 1e-9)
 
 

@@ -13,8 +13,10 @@ def test_matches_exact_containment_of_all_pairs(spark):
         for _ in range(draw.randint(0, 3)):
             inside[draw.randrange(len(inside))] = "changed"
         docs.append((d, " ".join(draw.choices(words, k=draw.choice([0, 30, 400])) + inside + draw.choices(words, k=draw.choice([0, 9])))))
-    shingles = lambda t: {tuple(t.split()[i : i + 5]) for i in range(max(1, len(t.split()) - 4))}
-    want = {(d, i) for d, t in docs for i, u in items if len(shingles(u) & shingles(t)) >= 0.8 * len(shingles(u))}
+    shingles = lambda t, n: {tuple(t.split()[i : i + n]) for i in range(len(t.split()) - n + 1)}
+    size = {i: min(5, len(u.split())) for i, u in items}
+    want = {(d, i) for d, t in docs for i, u in items if len(shingles(u, size[i]) & shingles(t, size[i])) >= 0.8 * len(shingles(u, size[i]))}
+    assert any(size[i] == 3 for _, i in want)
     table = spark.createDataFrame(docs, "doc_id long, text string")
     out = dc.leaked_items(table, spark.createDataFrame(items, "item_id long, text string"))
     assert {(r["doc_id"], r["item_id"]) for r in out.collect()} == want and len(want) > 20
@@ -29,6 +31,6 @@ def test_blocks_of_items_and_odd_rows(spark, monkeypatch):
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "0 as item_id")
     for chars in (1, 10**6):
         monkeypatch.setattr(dc, "_BLOCK_CHARS", chars)
-        assert sorted((r["doc_id"] or 0, r["item_id"]) for r in dc.leaked_items(docs, items).collect()) == [(0, 1), (1, 1), (1, 1), (4, 4)]
-        assert dc.without_leaks(docs, items).count() == 4
+        assert sorted((r["doc_id"] or 0, r["item_id"]) for r in dc.leaked_items(docs, items).collect()) == [(0, 1), (1, 1), (1, 1), (4, 4), (5, 4)]
+        assert dc.without_leaks(docs, items).count() == 3
     assert dc.without_leaks(docs, items.limit(0)).count() == 8
