@@ -23,6 +23,7 @@ import itertools
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -181,6 +182,25 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
     return prints.join(named, "fp", "left").select("doc_id", "fp", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"))
 
 
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """The documents with the smallest id of their group, and all rows without an id.
+
+    Texts that share an id are judged each by its own group; of rows with equal id and text one stays.
+    """
+    groups = near_duplicate_groups(docs, shingle_words, max_bits).where("doc_id is not null")
+    leads = F.col("doc_id") == F.col("component_id")
+    by_id = groups.groupBy("doc_id").agg(F.collect_set(F.when(leads, F.col("fp"))).alias("__leads"), F.bool_and(leads).alias("__all_lead")).where("size(__leads) > 0")
+
+    @F.pandas_udf("long")
+    def fingerprints(asked: pd.Series, text: pd.Series) -> pd.Series:
+        return pd.Series([fingerprint(t, shingle_words) if a else 0 for a, t in zip(asked, text)], dtype="int64")
+
+    # Only where an id has leading and other texts does it take the fingerprint to tell them apart.
+    own = fingerprints(~F.col("__all_lead"), F.when(~F.col("__all_lead"), F.col("text")))
+    kept = docs.join(by_id, "doc_id").where(F.col("__all_lead") | F.array_contains("__leads", own))
+    return kept.select(docs.columns).dropDuplicates(["doc_id", "text"]).union(docs.where("doc_id is null"))
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document: 4-word shingles, at most 4 differing bits."""
     groups = near_duplicate_groups(table(spark, folder, "documents"), shingle_words=4, max_bits=4)

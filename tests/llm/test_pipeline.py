@@ -20,3 +20,16 @@ def test_whole_run_keeps_clean_documents(spark, sf01):
     out = corpus_pipeline.run(spark, sf01)
     assert out.select("doc_id").distinct().count() > 200
     assert out.where("text rlike '(?i)token *= *.[0-9a-f]{40}'").count() == 0
+
+
+def test_documents_stay_when_no_label_exists(spark, sf01):
+    docs = spark.createDataFrame([(i, f"some words {i}", None, None, 12) for i in range(5)], "doc_id long, text string, lang string, source string, n_chars long")
+    assert corpus_pipeline.known_language(spark, docs, sf01).count() == 5
+
+
+def test_texts_that_share_an_id_are_judged_each(spark, sf01):
+    words = lambda seed: " ".join(f"w{(seed * 37 + i * i) % 1009}" for i in range(80))
+    rows = [(1, words(1)), (5, words(2)), (5, words(3)), (5, words(1)), (5, words(2)), (6, words(3)), (None, words(1)), (7, None), (8, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    out = sorted(corpus_pipeline.one_of_each_group(spark, docs, sf01).collect(), key=str)
+    assert out == sorted([(1, words(1)), (5, words(2)), (5, words(3)), (None, words(1)), (7, None)], key=str)
