@@ -18,18 +18,17 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents without a letter and those whose language the model cannot tell."""
+    """Drops documents without a letter and those whose language the model cannot tell; without any label to learn from, all stay."""
     model = language_id.train(docs.where(id_remainder("doc_id", 3) != 1))
+    if not model.languages:
+        return docs
     said = language_id.predict(docs, model)
     return said.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate group, once; rows without an id stay."""
-    groups = simhash_dedup.near_duplicate_groups(docs, shingle_words=4, max_bits=4)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.union(docs.where("doc_id is null")).select(docs.columns)
+    """Keeps the document with the smallest id of each near-duplicate group; rows without an id stay."""
+    return simhash_dedup.without_near_duplicates(docs, shingle_words=4, max_bits=4)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
