@@ -6,6 +6,7 @@ with all name words that follow. Each word of such a name is then replaced where
 alone in the same text with a capital, even if it also has another meaning there.
 A surrogate keeps the type and the format: separators, letter case and length of numbers, a
 card's valid check digit, an address's last domain label; a name keeps its gender and script.
+Book numbers, times in milli-, micro- or nanoseconds and version numbers are no personal data and stay.
 
 Surrogates depend on a secret key and the value alone, so a value is replaced alike wherever it
 occurs, also when it is written with other separators or in capitals, and a surname alone as in
@@ -24,11 +25,11 @@ from pyspark.sql import functions as F
 from cadenza.session import new_run_dir, save_table
 from cadenza.sources.tables import table
 
-# Forms of address and common first names, by gender.
-TITLES = {"m": ["Mr", "Sir", "Herr", "Monsieur", "Señor", "Sr", "Don", "господин", "г-н"], "f": ["Mrs", "Ms", "Miss", "Madam", "Frau", "Madame", "Mme", "Mlle", "Señora", "Sra", "Doña", "госпожа", "г-жа"]}
+# Forms of address and common first names, by gender; some forms of address tell none.
+TITLES = {"m": ["Mr", "Sir", "Herr", "Monsieur", "Señor", "Sr", "Don", "господин", "г-н"], "f": ["Mrs", "Ms", "Miss", "Madam", "Frau", "Madame", "Mme", "Mlle", "Señora", "Sra", "Doña", "госпожа", "г-жа"], "any": ["Dr", "Prof", "Professor", "Doctor", "Rev", "Judge", "Senator", "Captain", "доктор", "профессор"]}
 FIRST_NAMES = {
-    "m": ["James", "John", "Robert", "Michael", "William", "David", "Thomas", "Daniel", "Peter", "Paul", "Hans", "Klaus", "Jürgen", "Stefan", "Pierre", "Jean", "Michel", "Luis", "Carlos", "José", "Juan", "Иван", "Сергей", "Алексей", "Дмитрий"],
-    "f": ["Mary", "Patricia", "Jennifer", "Linda", "Elizabeth", "Susan", "Sarah", "Anna", "Emma", "Julia", "Petra", "Sabine", "Ursula", "Marie", "Sophie", "Camille", "María", "Carmen", "Lucía", "Ana", "Ольга", "Мария", "Наталья", "Елена"],
+    "m": ["James", "John", "Robert", "Michael", "William", "David", "Thomas", "Daniel", "Peter", "Paul", "Hans", "Klaus", "Jürgen", "Stefan", "Pierre", "Jean", "Michel", "Luis", "Carlos", "José", "Juan", "Kevin", "Brian", "George", "Edward", "Steven", "Kenneth", "Andrew", "Joshua", "Matthew", "Anthony", "Mark", "Donald", "Richard", "Charles", "Joseph", "Christopher", "Timothy", "Jason", "Jeffrey", "Ryan", "Jacob", "Nicholas", "Eric", "Jonathan", "Stephen", "Larry", "Justin", "Scott", "Brandon", "Benjamin", "Samuel", "Gregory", "Patrick", "Alexander", "Mohammed", "Ahmed", "Ali", "Omar", "Wei", "Hiroshi", "Raj", "Amit", "Иван", "Сергей", "Алексей", "Дмитрий"],
+    "f": ["Mary", "Patricia", "Jennifer", "Linda", "Elizabeth", "Susan", "Sarah", "Anna", "Emma", "Julia", "Petra", "Sabine", "Ursula", "Marie", "Sophie", "Camille", "María", "Carmen", "Lucía", "Ana", "Laura", "Barbara", "Jessica", "Karen", "Lisa", "Nancy", "Betty", "Sandra", "Margaret", "Ashley", "Kimberly", "Emily", "Donna", "Michelle", "Carol", "Amanda", "Melissa", "Deborah", "Stephanie", "Rebecca", "Sharon", "Cynthia", "Kathleen", "Amy", "Angela", "Shirley", "Brenda", "Pamela", "Nicole", "Helen", "Samantha", "Katherine", "Christine", "Rachel", "Olivia", "Alice", "Fatima", "Aisha", "Mei", "Yuki", "Priya", "Ольга", "Мария", "Наталья", "Елена"],
 }
 # Syllables and endings from which surrogate names are built, by script.
 SYLLABLES = {"latin": ["bar", "ben", "cal", "cor", "dan", "del", "fal", "fen", "gar", "hal", "hor", "jan", "kel", "lan", "lor", "mar", "mel", "nor", "pel", "ran", "rol", "sal", "sten", "tar", "tol", "val", "ven", "wal", "wen", "yor", "zan", "zel"],
@@ -43,12 +44,12 @@ _PART = r"['’-]\p{L}{2,}+"  # of O'Neil or Jean-Luc, but not the ending of Kel
 _NAME_WORD = rf"\p{{Lu}}(?:\p{{L}}++(?:{_PART})*+|(?:{_PART})++)"
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[\w-]++(?:\.[\w-]++)++",
-    "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)",
+    "ip": r"(?<![\d.])(?<!\b[vV])(?<!\b(?i:version|release|build|firmware|v\.)[ :]{1,2})\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]?\d{4}(?!\d)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)",
-    "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?!\d)",
+    "card": r"(?<![\d-])(?!97[89][ -]?\d|1\d{12}(?:\d{3}|\d{6})?+(?!\d))\d(?:[ -]?\d){12,18}(?!\d)",
     "iban": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){3,7}(?: ?[A-Z\d]{1,3})?(?!\w)",
-    "name": rf"(?<![\p{{L}}])(?:{_TITLE}|{_ANY(FIRST_NAMES)})(?: (?!{_TITLE} ){_NAME_WORD})++",
+    "name": rf"(?<![\p{{L}}])(?=[\p{{Lu}}гдп])(?:{_TITLE}|{_ANY(FIRST_NAMES)})(?: (?!{_TITLE} ){_NAME_WORD})++",
 }
 _FOUND = "|".join(PATTERNS.values())
 
@@ -78,7 +79,7 @@ def _atoms(entity: Column) -> Column:
     for name in ("ip", "ssn", "phone", "card", "iban"):
         kind = kind.when(entity.rlike(f"^(?:{PATTERNS[name]})$"), name)
     plain = F.when(kind.isin("email", "ip"), F.lower(entity)).otherwise(F.upper(F.regexp_replace(entity, r"[^\p{L}\d]", "")))
-    gender = F.when(entity.rlike(rf"^(?:{'|'.join(TITLES['f'] + FIRST_NAMES['f'])})[. ]"), "f").otherwise("m")
+    gender = F.when(entity.rlike(rf"^(?:(?:{'|'.join(TITLES['f'])})\.?|(?:(?:{'|'.join(TITLES['any'])})\.? )?(?:{'|'.join(FIRST_NAMES['f'])})) "), "f").otherwise("m")
     names = F.split(F.regexp_replace(entity, rf"^{_TITLE} ", ""), " ")
     each = F.transform(names, lambda w, i: F.struct(F.when(i == F.size(names) - 1, "s").otherwise(gender).alias("kind"), F.lower(w).alias("value")))
     return F.when(kind.isNull(), each).otherwise(F.array(F.struct(kind.alias("kind"), plain.alias("value"))))

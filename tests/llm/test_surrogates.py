@@ -67,3 +67,15 @@ def test_clashes_are_drawn_again(spark, tmp_path):
     out = su.distinct_surrogates(spark.createDataFrame(values, "kind string, value string"), "k", str(tmp_path)).collect()
     assert len({r["surrogate"] for r in out}) == len(out) == 26
     assert not {r["surrogate"] for r in out} & {v for _, v in values}
+
+
+def test_titles_without_gender_and_numbers_that_are_no_personal_data(spark):
+    texts = [
+        "Dr. Laura Bennett called Kevin Brooks and Prof. Wei Zhang.",
+        "ISBN 978-3-16-148410-0 or 9783161484100, at 1700000000000 or 1700000000000000, version 10.2.3.4, v10.2.3.4, Version: 1.2.3.4.",
+        "Host 10.2.3.4 and card 4111111111111111.",
+    ]
+    out = {r["id"]: r["text"] for r in su.replace_personal_data(spark.createDataFrame(list(enumerate(texts)), "id int, text string"), "k").collect()}
+    assert re.fullmatch(r"Dr\. \w+ina \w+berg called \w+us \w+berg and Prof\. \w+us \w+berg\.", out[0]), out[0]
+    assert out[1] == texts[1]
+    assert re.fullmatch(r"Host [\d.]+ and card 4\d{15}\.", out[2]) and "10.2.3.4" not in out[2] and "4111111111111111" not in out[2]
