@@ -103,14 +103,17 @@ def _find_spots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         doc, tag = (batch.column(i).to_numpy()[owner] for i in (0, 1))
         order = np.lexsort((places, tag, doc, piece, hashes))
         same = np.r_[False, (np.diff(piece[order]) == 0) & (np.diff(hashes[order]) == 0)]
-        here = [x[order] for x in (hashes.view(np.int64), piece.view(np.int64), doc, tag, places - start, low - start, high - start)]
+        where = [x[order] for x in (doc, tag, places - start)]
         # A repeated row is the same document again, not a repeat.
-        again = np.r_[False, (np.diff(here[2]) == 0) & (np.diff(here[3]) == 0) & (np.diff(here[4]) == 0)] & same
+        again = np.logical_and.reduce([np.r_[False, np.diff(x) == 0] for x in where]) & same
         lead = np.maximum.accumulate(np.where(~same, np.arange(len(same)), 0))
-        first = (here[2] == here[2][lead]) & (here[3] == here[3][lead]) & (here[4] == here[4][lead])
-        keep = ~again
+        first = np.zeros(len(order), bool)
+        first[order] = np.logical_and.reduce([x == x[lead] for x in where])
+        # Rows are stored in the order of the texts, where neighbours compress well.
+        keep = np.sort(order[~again])
+        here = (hashes.view(np.int64), piece.view(np.int64), doc, tag, places - start, low - start, high - start)
         columns = [pa.array(x[keep], t) for x, t in zip(here, [pa.int64()] * 4 + [pa.int32()] * 3)]
-        columns[0] = pa.array(here[0][keep], pa.int64(), mask=~first[keep])
+        columns[0] = pa.array(hashes.view(np.int64)[keep], pa.int64(), mask=~first[keep])
         yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in _SPOTS.split(", ")])
 
 
@@ -181,23 +184,21 @@ def repeated_starts(blocks: np.ndarray, low: np.ndarray, high: np.ndarray, docum
     return found
 
 
-def may_repeat(cell: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-    """Whether a row shares, within its cell, the bytes on either side of the anchor that half of a string's rest would fill.
-
-    A string has 80 bytes besides its anchor, so 40 or more lie on one side of it.
-    """
+def may_repeat(cell: np.ndarray, blocks: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Whether a row shares, within its cell, the whole blocks that a string at some start must hold."""
     kept = np.zeros(len(cell), bool)
-    for columns in (slice(5, 12), slice(10, 17)):
-        key = cell.astype(np.uint64)
-        for column in blocks[:, columns].T:
+    for begin in range(_LEFT // _BLOCK + 1):
+        inside = np.flatnonzero((begin * _BLOCK >= low) & ((begin + _INNER) * _BLOCK <= high))
+        key = cell[inside].astype(np.uint64)
+        for column in blocks[inside, begin : begin + _INNER].T:
             key = (key ^ (key >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + column
         _, at, times = np.unique(key, return_inverse=True, return_counts=True)
-        kept |= times[at] > 1
+        kept[inside[times[at] > 1]] = True
     return kept
 
 
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches arrive sorted by cell; whole cells are searched together, some thousand pieces at a time."""
+    """Batches arrive sorted by cell; whole cells are searched together, some thousand pieces at a time. Copies are repeats as they stand."""
 
     def found(rows: pa.Table) -> pa.RecordBatch:
         doc, tag, origin, low, high = (rows.column(c).to_numpy() for c in ("doc", "tag", "origin", "low", "high"))
@@ -207,19 +208,25 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = rows.column("bytes").take(pa.array(by)).to_pylist()
         padded = b"".join((b"\0" * a + t).ljust(_BLOCKS * _BLOCK, b"\0") for a, t in zip(low.tolist(), texts))
         blocks = np.frombuffer(padded, "<u8").reshape(-1, _BLOCKS)
-        some = may_repeat(rows.column("cell").to_numpy()[by], blocks)
+        some = may_repeat(rows.column("cell").to_numpy()[by], blocks, low, high)
         doc, tag, origin = doc[some], tag[some], origin[some]
         starts = repeated_starts(blocks[some], low[some], high[some], document[some], origin)
         edge = np.diff(np.pad(starts, ((0, 0), (1, 1))).astype(np.int8), axis=1)
         row, begin = np.nonzero(edge == 1)
         end = np.nonzero(edge == -1)[1] - 1 + LENGTH
-        return pa.RecordBatch.from_arrays([pa.array(doc[row]), pa.array(tag[row]), pa.array(origin[row] + begin, pa.int32()), pa.array(origin[row] + end, pa.int32())], ["doc", "tag", "begin", "end"])
+        return ranges(doc[row], tag[row], origin[row] + begin, origin[row] + end)
+
+    def ranges(doc: np.ndarray, tag: np.ndarray, begin: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(tag), pa.array(begin, pa.int32()), pa.array(end, pa.int32())], ["doc", "tag", "begin", "end"])
 
     kept: list[pa.RecordBatch] = []
     for batch in batches:
-        if not batch.num_rows:
+        is_first = batch.column("is_first").to_numpy(zero_copy_only=False)
+        doc, tag, origin, low, high = (batch.column(c).to_numpy()[~is_first] for c in ("doc", "tag", "origin", "low", "high"))
+        yield ranges(doc, tag, origin + low, origin + high)
+        if not is_first.any():
             continue
-        kept.append(batch)
+        kept.append(batch.filter(pa.array(is_first)))
         if sum(b.num_rows for b in kept) >= 10_000:
             rows = pa.Table.from_batches(kept)
             cell = rows.column("cell").to_numpy()
@@ -246,16 +253,13 @@ def repeated_ranges(texts: DataFrame, folder: str, crowded: int = 5_000) -> Data
     met = save_table(met, folder + "/met")
     asked = met.where("is_first").groupBy("doc", "tag").agg(F.collect_set(F.struct("anchor", "place", "begin", "end", (F.col("pieces") > crowded).alias("crowded"))).alias("spots"))
     cut = texts.join(asked, ["doc", "tag"]).select("doc", "tag", "text", "spots").mapInArrow(_cut_pieces, "cell long, doc long, tag long, origin int, low int, high int, bytes binary")
-    # Equal strips of a crowded anchor: the first one stands for all, the others are repeats.
-    cut = save_table(cut, folder + "/pieces")
+    # Equal strips of a crowded anchor: the first one stands for all, the others are repeats. The window leaves its rows sorted by cell.
     same = W.partitionBy("cell", "low", "bytes").orderBy("doc", "tag", "origin")
-    cut = cut.repartition("cell").withColumn("lead", F.first(F.struct("doc", "tag", "origin")).over(same))
-    cut = cut.withColumn("is_first", F.col("lead") == F.struct("doc", "tag", "origin")).drop("lead")
-    cut = save_table(cut, folder + "/distinct")
-    searched = cut.where("is_first").drop("is_first").repartition("cell").sortWithinPartitions("cell").mapInArrow(_search, "doc long, tag long, begin int, end int")
-    copies = cut.where("not is_first").selectExpr("doc", "tag", "origin + low as begin", "origin + high as end")
+    is_first = F.first(F.struct("doc", "tag", "origin")).over(same) == F.struct("doc", "tag", "origin")
+    cut = cut.repartition("cell").sortWithinPartitions("cell", "low", "bytes", "doc", "tag", "origin").withColumn("is_first", is_first)
+    searched = cut.withColumn("bytes", F.when(F.col("is_first"), F.col("bytes"))).mapInArrow(_search, "doc long, tag long, begin int, end int")
     known = spots.where("anchor is null").select("doc", "tag", "begin", "end")
-    return known.union(met.where("not is_first").select("doc", "tag", "begin", "end")).union(copies).union(searched)
+    return known.union(met.where("not is_first").select("doc", "tag", "begin", "end")).union(searched)
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

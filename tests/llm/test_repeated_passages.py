@@ -1,3 +1,4 @@
+import hashlib
 import random
 
 import pytest
@@ -48,3 +49,15 @@ def test_odd_rows(spark):
     out = rp.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r["doc_id"] or 0, len(r["kept"])) for r in out) == [(0, 0), (0, 0), (5, len(text)), (5, len(text)), (6, 5)]
     assert rp.without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_documents_against_brute_force(spark, sf001):
+    """Sizes and digest of every document's remaining bytes."""
+    rows = [(r["doc_id"], r["text"]) for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()]
+    kept, sizes = brute_force(rows), {doc: len((text or "").encode()) for doc, text in rows}
+    out = rp.repeated_passages(spark, sf001).collect()
+    assert len(out) == len(rows) and sum(r["n_removed"] for r in out) > 0
+    for r in out:
+        own = kept[r["doc_id"]]
+        assert (r["n_bytes"], r["n_removed"], r["kept_sha256"]) == (sizes[r["doc_id"]], sizes[r["doc_id"]] - len(own), hashlib.sha256(own).hexdigest())
+        assert (r["n_spans"] > 0) == (r["n_removed"] > 0)
