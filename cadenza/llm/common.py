@@ -2,10 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cadenza.session import save_table
+
 
 def id_remainder(doc_id: str, modulus: int) -> Column:
     """crc32 of the id written as text, modulo ``modulus``; 0 for a null id. A fixed way to split documents."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % modulus, F.lit(0))
+
+
+def save_and_free(df: DataFrame, path: str) -> DataFrame:
+    """``save_table``, after which Spark removes the shuffle files that only led to this table."""
+    conf, setting = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(setting)
+    conf.set(setting, "true")
+    try:
+        return save_table(df, path)
+    finally:
+        conf.set(setting, before)

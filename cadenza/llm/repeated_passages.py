@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from cadenza.llm.common import save_and_free
 from cadenza.llm.suffix_groups import suffix_array
 from cadenza.session import new_run_dir, save_table
 from cadenza.sources.tables import table
@@ -250,7 +251,7 @@ def repeated_ranges(texts: DataFrame, folder: str, crowded: int = 5_000) -> Data
         .withColumn("pieces", F.sum(F.col("is_first").cast("long")).over(at_anchor))
         .where("several or not is_first")
     )
-    met = save_table(met, folder + "/met")
+    met = save_and_free(met, folder + "/met")
     asked = met.where("is_first").groupBy("doc", "tag").agg(F.collect_set(F.struct("anchor", "place", "begin", "end", (F.col("pieces") > crowded).alias("crowded"))).alias("spots"))
     cut = texts.join(asked, ["doc", "tag"]).select("doc", "tag", "text", "spots").mapInArrow(_cut_pieces, "cell long, doc long, tag long, origin int, low int, high int, bytes binary")
     # Equal strips of a crowded anchor: the first one stands for all, the others are repeats. The window leaves its rows sorted by cell.
@@ -259,7 +260,8 @@ def repeated_ranges(texts: DataFrame, folder: str, crowded: int = 5_000) -> Data
     cut = cut.repartition("cell").sortWithinPartitions("cell", "low", "bytes", "doc", "tag", "origin").withColumn("is_first", is_first)
     searched = cut.withColumn("bytes", F.when(F.col("is_first"), F.col("bytes"))).mapInArrow(_search, "doc long, tag long, begin int, end int")
     known = spots.where("anchor is null").select("doc", "tag", "begin", "end")
-    return known.union(met.where("not is_first").select("doc", "tag", "begin", "end")).union(searched)
+    found = known.union(met.where("not is_first").select("doc", "tag", "begin", "end")).union(searched)
+    return save_and_free(found, folder + "/ranges")
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
