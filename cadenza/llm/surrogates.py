@@ -44,7 +44,7 @@ _PART = r"['’-]\p{L}{2,}+"  # of O'Neil or Jean-Luc, but not the ending of Kel
 _NAME_WORD = rf"\p{{Lu}}(?:\p{{L}}++(?:{_PART})*+|(?:{_PART})++)"
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[\w-]++(?:\.[\w-]++)++",
-    "ip": r"(?<![\d.])(?<!\b[vV])(?<!\b(?i:version|release|build|firmware|v\.)[ :]{1,2})\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)",
+    "ip": r"(?=\d)(?<![\d.])(?<!\b[vV])(?<!\b(?i:version|release|build|firmware|v\.)[ :]{1,2})\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]?\d{4}(?!\d)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)",
     "card": r"(?<![\d-])(?!97[89][ -]?\d|1\d{12}(?:\d{3}|\d{6})?+(?!\d))\d(?:[ -]?\d){12,18}(?!\d)",
