@@ -3,8 +3,9 @@
 Texts become subword ids of a public byte-level tokenizer. The attention model reads windows of
 ``WINDOW`` ids that overlap by ``OVERLAP``; each id is scored once, in the window where it has the
 longer context. The model predicts the id's class, given by its frequency in the training texts:
-frequent ids have a class of their own, the others share classes. An id's share of its class
-comes from its count in all training texts.
+frequent ids have a class of their own, the others share classes. A class is predicted in two
+steps: its group of ``_GROUP`` classes, then its place in the group. An id's share of its class comes from
+its count in all training texts.
 
 The model is trained in numpy where the data lies: in each round every task fits a copy on its own
 part of the training texts, and the copies are averaged. Every training text is read in exactly
@@ -42,11 +43,12 @@ _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(
 _TEXT_BLOCK = 1 << 15  # characters given to the tokenizer at once
 _INPUTS = 4096  # frequency ranks with an embedding of their own
 _CLASSES, _SINGLE = 256, 224
+_GROUP = 16
 _WIDTH = 32
 _BATCH = 64
-_SCORED_AT_ONCE = 16  # windows whose values stay in a core's cache
+_SCORED_AT_ONCE = 64  # windows whose values stay in a core's cache
 _COMMON_WORDS = 200_000
-_SHAPES = {"embed": (_INPUTS, _WIDTH), "place": (WINDOW, _WIDTH), "query": (_WIDTH, _WIDTH), "key": (_WIDTH, _WIDTH), "value": (_WIDTH, _WIDTH), "out": (_WIDTH, _CLASSES), "bias": (_CLASSES,)}
+_SHAPES = {"embed": (_INPUTS, _WIDTH), "place": (WINDOW, _WIDTH), "query": (_WIDTH, _WIDTH), "key": (_WIDTH, _WIDTH), "value": (_WIDTH, _WIDTH), "out": (_WIDTH, _CLASSES // _GROUP), "bias": (_CLASSES // _GROUP,), "place_out": (_CLASSES // _GROUP, _WIDTH, _GROUP), "place_bias": (_CLASSES // _GROUP, _GROUP)}
 _CAUSAL = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
 
 Weights = dict[str, np.ndarray]
@@ -60,8 +62,8 @@ def _encoder(path: str) -> tiktoken.Encoding:
 
 
 def subword_ids(text: str, path: str) -> np.ndarray:
-    encode = _encoder(path).encode_ordinary
-    return np.array([i for at in range(0, len(text), _TEXT_BLOCK) for i in encode(text[at : at + _TEXT_BLOCK])], np.uint16)
+    encode = _encoder(path).encode_to_numpy
+    return np.concatenate([encode(text[at : at + _TEXT_BLOCK]) for at in range(0, len(text) or 1, _TEXT_BLOCK)]).astype(np.uint16)
 
 
 def windows(ids: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -78,41 +80,72 @@ def windows(ids: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return flat[at], flat[at + 1], counts, owner
 
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=-1, keepdims=True)
+def _softmax(x: np.ndarray, axis: int = -1) -> np.ndarray:
+    """numpy is several times faster along any axis but the last when it is this short."""
+    x = x - x.max(axis=axis, keepdims=True)
     np.exp(x, out=x)
-    x /= x.sum(axis=-1, keepdims=True)
+    x /= x.sum(axis=axis, keepdims=True)
     return x
 
 
 def _attend(w: Weights, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
     x = w["embed"][inputs] + w["place"]
-    flat = x.reshape(-1, _WIDTH)  # one large product is faster than one for each window
-    q, k, v = ((flat @ w[name]).reshape(x.shape) for name in ("query", "key", "value"))
-    a = _softmax(q @ k.transpose(0, 2, 1) / np.float32(_WIDTH**0.5) + _CAUSAL)
+    # One large product is faster than one for each window and each of the three.
+    joined = x.reshape(-1, _WIDTH) @ np.concatenate([w["query"] / np.float32(_WIDTH**0.5), w["key"], w["value"]], axis=1)
+    q, k, v = np.split(joined.reshape(*x.shape[:-1], -1), 3, axis=-1)
+    a = k @ q.transpose(0, 2, 1)
+    a += _CAUSAL.T
+    a = _softmax(a, 1).transpose(0, 2, 1)
     return x, q, k, v, a, x + a @ v
 
 
-def gradients(w: Weights, inputs: np.ndarray, classes: np.ndarray, counts: np.ndarray) -> Weights:
-    """Gradients of the mean cross-entropy over the targets that count."""
+def _by_group(counts: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, list[slice]]:
+    """Positions that count, ordered by group, and where each group stands among them."""
+    at = np.flatnonzero(counts)
+    of = groups.reshape(-1)[at].astype(np.uint8)
+    ends = np.cumsum(np.bincount(of, minlength=_CLASSES // _GROUP))
+    return at[np.argsort(of, kind="stable")], [slice(a, b) for a, b in zip([0, *ends[:-1]], ends)]
+
+
+def gradients(w: Weights, inputs: np.ndarray, groups: np.ndarray, counts: np.ndarray, places: np.ndarray | None = None) -> Weights:
+    """Gradients of the mean cross-entropy over the targets that count: of their groups and, if given, their places in them."""
     x, q, k, v, a, y = _attend(w, inputs)
     flat = lambda m: m.reshape(-1, m.shape[-1])
-    back = lambda m, name: (flat(m) @ w[name].T).reshape(x.shape)  # one large product, as in _attend
-    d = flat(y) @ w["out"]
-    d += w["bias"]
-    d -= d.max(axis=1, keepdims=True)
-    np.exp(d, out=d)
-    use = (counts / max(1, counts.sum())).reshape(-1).astype(d.dtype)
-    d *= (use / d.sum(axis=1))[:, None]
-    d[np.arange(len(d)), classes.reshape(-1)] -= use
-    dy = back(d, "out")
-    da, dv = dy @ v.transpose(0, 2, 1), a.transpose(0, 2, 1) @ dy
-    ds = a * (da - (da * a).sum(-1, keepdims=True)) / np.float32(_WIDTH**0.5)
-    dq, dk = ds @ k, ds.transpose(0, 2, 1) @ q
-    dx = dy + back(dq, "query") + back(dk, "key") + back(dv, "value")
-    cells = (inputs.reshape(-1, 1) * _WIDTH + np.arange(_WIDTH)).reshape(-1)
-    embed = np.bincount(cells, dx.reshape(-1), w["embed"].size).reshape(w["embed"].shape).astype(w["embed"].dtype)
-    return {"embed": embed, "place": dx.sum(0), "query": flat(x).T @ flat(dq), "key": flat(x).T @ flat(dk), "value": flat(x).T @ flat(dv), "out": flat(y).T @ d, "bias": d.sum(0)}
+    at, parts = _by_group(counts, groups)
+    asked, each = flat(y)[at], np.asarray(1 / max(1, len(at)), y.dtype)
+
+    def miss(y: np.ndarray, out: np.ndarray, bias: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        p = _softmax(out.T @ y.T + bias[:, None], 0)
+        p[targets, np.arange(len(y))] -= 1
+        p *= each
+        return p
+
+    d = miss(asked, w["out"], w["bias"], groups.reshape(-1)[at])
+    back, found = d.T @ w["out"].T, {"out": (d @ asked).T, "bias": d.sum(1)}
+    if places is not None:
+        found |= {name: np.zeros_like(w[name]) for name in ("place_out", "place_bias")}
+        wanted = places.reshape(-1)[at]
+        for g, part in enumerate(parts):
+            if part.start < part.stop:
+                d = miss(asked[part], w["place_out"][g], w["place_bias"][g], wanted[part])
+                back[part] += d.T @ w["place_out"][g].T
+                found["place_out"][g], found["place_bias"][g] = (d @ asked[part]).T, d.sum(1)
+    dy = np.zeros_like(x)
+    flat(dy)[at] = back
+    da = (v @ dy.transpose(0, 2, 1)).transpose(0, 2, 1)
+    da -= (da * a).sum(-1, keepdims=True)
+    da *= a
+    scale = np.asarray(_WIDTH**-0.5, y.dtype)
+    # q holds the scale already; the gradient of the query weights still needs it.
+    joined = np.concatenate([da @ (k * scale), da.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dy], axis=-1)
+    names = ("query", "key", "value")
+    dx = dy + (flat(joined) @ np.concatenate([w[name] for name in names], axis=1).T).reshape(x.shape)
+    order = np.argsort(inputs.reshape(-1).astype(np.uint16), kind="stable")
+    rows = inputs.reshape(-1)[order]
+    starts = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
+    embed = np.zeros_like(w["embed"])
+    embed[rows[starts]] = np.add.reduceat(flat(dx)[order], starts)
+    return found | {"embed": embed, "place": dx.sum(0)} | dict(zip(names, np.split(flat(x).T @ flat(joined), 3, axis=1)))
 
 
 def ranks_and_shares(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -143,8 +176,8 @@ def train(tokens: DataFrame, counts: np.ndarray, rounds: int = 3, rate: float =
     rank, of_class, _ = ranks_and_shares(counts)
     start = np.random.default_rng(11)
     w = {k: (start.standard_normal(s) * 0.1).astype(np.float32) for k, s in _SHAPES.items()}
-    w["bias"] = np.log(np.bincount(of_class, counts + 1.0, _CLASSES)).astype(np.float32)
-    w["bias"] -= w["bias"].max()
+    sizes = np.bincount(of_class, counts + 1.0, _CLASSES).reshape(w["place_bias"].shape)
+    w["bias"], w["place_bias"] = (np.log(n / n.max(axis=-1, keepdims=True)).astype(np.float32) for n in (sizes.sum(axis=1), sizes))
 
     def fit(values: np.ndarray):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,9 +191,12 @@ def train(tokens: DataFrame, counts: np.ndarray, rounds: int = 3, rate: float =
                 mixed = order.permutation(len(inputs))
                 for at in range(0, len(mixed), _BATCH):
                     part = mixed[at : at + _BATCH]
-                    for k, g in gradients(w, inputs[part], classes[part], use[part]).items():
-                        squares[k] += g * g
-                        w[k] -= np.float32(rate) * g / np.sqrt(squares[k])
+                    for k, g in gradients(w, inputs[part], classes[part] // _GROUP, use[part], classes[part] % _GROUP).items():
+                        # Only ids in this part have a gradient.
+                        rows = np.flatnonzero(np.bincount(inputs[part].reshape(-1))) if k == "embed" else slice(None)
+                        g = g[rows]
+                        squares[k][rows] += g * g
+                        w[k][rows] -= np.float32(rate) * g / np.sqrt(squares[k][rows])
                 seen += int(use.sum())
             if seen:
                 flat = _flatten(w).astype(float)
@@ -177,6 +213,14 @@ def train(tokens: DataFrame, counts: np.ndarray, rounds: int = 3, rate: float =
     return w
 
 
+def _log_share(y: np.ndarray, out: np.ndarray, bias: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Log-probability that an output layer gives each row's target."""
+    logits = out.T @ y.T + bias[:, None]
+    logits -= logits.max(axis=0)
+    own = logits[targets, np.arange(len(targets))]
+    return own - np.log(np.exp(logits, out=logits).sum(axis=0))
+
+
 def text_scores(ids: list[np.ndarray], w: Weights, known: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
     """log10 probability of each text, its end included."""
     rank, of_class, within = known
@@ -184,13 +228,15 @@ def text_scores(ids: list[np.ndarray], w: Weights, known: tuple[np.ndarray, np.n
     inputs, targets, use, owner = windows(ids)
     for at in range(0, len(inputs), _SCORED_AT_ONCE):
         part = slice(at, at + _SCORED_AT_ONCE)
-        y = _attend(w, np.minimum(rank[inputs[part]], _INPUTS - 1))[-1][use[part]]
-        logits, target = y @ w["out"] + w["bias"], targets[part][use[part]]
-        top = logits.max(axis=1)
-        chosen = logits[np.arange(len(target)), of_class[target]] - top
-        logits -= top[:, None]
-        chosen -= np.log(np.exp(logits, out=logits).sum(axis=1))
-        scores += np.bincount(np.repeat(owner[part], use[part].sum(axis=1)), chosen + within[target], len(ids))
+        target, of_text = targets[part].reshape(-1), np.repeat(owner[part], WINDOW)
+        group, place = np.divmod(of_class[target], _GROUP)
+        chosen, parts = _by_group(use[part], group)
+        y = _attend(w, np.minimum(rank[inputs[part]], _INPUTS - 1))[-1].reshape(-1, _WIDTH)[chosen]
+        found = _log_share(y, w["out"], w["bias"], group[chosen]) + within[target[chosen]]
+        for g, rows in enumerate(parts):
+            if rows.start < rows.stop:
+                found[rows] += _log_share(y[rows], w["place_out"][g], w["place_bias"][g], place[chosen[rows]])
+        scores += np.bincount(of_text[chosen], found, len(ids))
     return scores / np.log(10)
 
 
@@ -224,8 +270,9 @@ def _read_texts(common: dict[bytes, int], path: str):
                 for text in batch.column(3).to_pylist():
                     low = _lower(text)
                     words = low.split()
-                    found = [logs[x] for x in words if x in logs]
-                    others = Counter(x for x in words if x not in logs) if len(found) < len(words) else {}
+                    each = [logs.get(x) for x in words]
+                    found = [x for x in each if x is not None]
+                    others = Counter(x for x, known in zip(words, each) if known is None) if len(found) < len(words) else {}
                     out.append((subword_ids(low.decode("utf-8", "replace"), path).tobytes(), len(words) + 1, len(found), sum(found), [{"word": x, "times": n} for x, n in others.items()]))
                 ids, n, known, logsum, others = zip(*out)
                 yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(ids, pa.binary()), pa.array(n, pa.int64()), pa.array(known, pa.int64()), pa.array(logsum, pa.float64()), pa.array(others, rare)], _READ.names)
@@ -239,10 +286,7 @@ _READ = pa.schema([(c, pa.null()) for c in ("row", "doc_id", "held_out", "ids",
 def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen = np.zeros(_IDS, np.int64)
     for batch in batches:
-        for ids in _texts(batch.column(0)):
-            seen += np.bincount(ids, minlength=_IDS) if len(ids) > 5000 else 0
-            if len(ids) <= 5000:
-                np.add.at(seen, ids, 1)
+        seen += np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint16), minlength=_IDS)
         seen[END] += batch.num_rows
     used = np.flatnonzero(seen)
     yield pa.RecordBatch.from_pydict({"id": used, "n": seen[used]})

@@ -72,3 +72,27 @@ def test_odd_rows(spark):
     assert all(math.isfinite(r["score"]) and r["score"] < 0 for r in out)
     assert lm.score_texts(docs.limit(0), F.lit(False)).count() == 0
     assert all(r["n_known"] == 0 for r in lm.score_texts(docs, F.lit(True)).collect())
+
+
+def test_class_gradients_match_differences():
+    """The class is predicted in two steps; the loss is the sum of both."""
+    draw = np.random.default_rng(1)
+    w = {k: draw.standard_normal(s) * 0.2 for k, s in lm._SHAPES.items()}
+    inputs, classes, use = draw.integers(0, 50, (3, lm.WINDOW)), draw.integers(0, lm._CLASSES, (3, lm.WINDOW)), draw.random((3, lm.WINDOW)) < 0.8
+    group, place = classes // lm._GROUP, classes % lm._GROUP
+
+    def loss():
+        y = lm._attend(w, inputs)[-1]
+        first = np.take_along_axis(lm._softmax(y @ w["out"] + w["bias"]), group[..., None], -1)
+        inner = np.einsum("bpw,bpwc->bpc", y, w["place_out"][group]) + w["place_bias"][group]
+        return -np.log(first * np.take_along_axis(lm._softmax(inner), place[..., None], -1))[..., 0][use].mean()
+
+    found = lm.gradients(w, inputs, group, use, place)
+    assert found.keys() == lm._SHAPES.keys()
+    for k, g in found.items():
+        at = np.unravel_index(np.abs(g).argmax(), g.shape)
+        w[k][at] += 1e-5
+        up = loss()
+        w[k][at] -= 2e-5
+        assert abs((up - loss()) / 2e-5 - g[at]) < 1e-4 * max(1, abs(g[at]))
+        w[k][at] += 1e-5
