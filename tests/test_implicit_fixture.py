@@ -2,7 +2,8 @@
 
 import numpy as np
 
-from cadenza.operators.factors import weighted_error
+from cadenza.operators import implicit
+from cadenza.operators.factors import implicit_objective, weighted_error
 from cadenza.operators.implicit import implicit_step
 from cadenza.session import new_run_dir
 
@@ -52,3 +53,34 @@ def test_heavy_ids_are_split_and_give_the_same_factors(spark):
     )
     for k in plain:
         np.testing.assert_allclose(split[k], plain[k], atol=1e-12)
+
+
+def test_summed_partial_systems_and_block_errors_match_the_plain_ones(spark):
+    """Made-up cells: heavy songs, listeners without factors, held-out cells."""
+    draw = np.random.default_rng(5)
+    cells = [(int(u), int(s), float(draw.integers(1, 9)), bool(draw.random() < 0.2)) for u in range(1, 61) for s in draw.choice(np.arange(1, 13), 7, replace=False)]
+    split = spark.createDataFrame(cells, "user_id long, song_id long, weight double, is_validation boolean")
+    users = {u: draw.standard_normal(3) for u in range(1, 51)}
+    fixed = spark.createDataFrame([(u, x.tolist()) for u, x in users.items()], "id long, factors array<double>")
+    train, run, gram = split.where("not is_validation"), new_run_dir(spark, "by-fixed"), sum(np.outer(x, x) for x in users.values())
+    songs = implicit.step_by_fixed(implicit.route(train, "user", run + "/routing", max_group_rows=4), fixed, run + "/songs", 3, 0.8, gram)
+    found = {r["id"]: r["factors"] for r in songs.collect()}
+    assert found.keys() == {s for _, s, _, held in cells if not held}
+    for song, factors in found.items():
+        a, b = gram + 0.8 * np.eye(3), np.zeros(3)
+        for u, s, r, held in cells:
+            if s == song and not held:
+                x = users.get(u, np.zeros(3))
+                a, b = a + r * np.outer(x, x), b + (1 + r) * x
+        np.testing.assert_allclose(factors, np.linalg.solve(a, b), rtol=1e-9, atol=1e-12)
+    routed = implicit.route(split, "user", run + "/all", max_group_rows=4, by=("is_validation",))
+    train_error, held_error, loss = implicit.errors_and_objective(routed, fixed, songs, 3, 0.8)
+    plain = {r["is_validation"]: r["error"] for r in weighted_error(split, fixed, songs).collect()}
+    np.testing.assert_allclose([train_error, held_error, loss], [plain[False], plain[True], implicit_objective(train, fixed, songs, 3, 0.8)], rtol=1e-9)
+
+
+def test_few_songs_with_many_cells_are_told_from_many_listeners(spark):
+    cells = [(u, s, 1.0, u == s) for u in range(1, 401) for s in (1, 2)]
+    split = spark.createDataFrame(cells, "user_id long, song_id long, weight double, is_validation boolean")
+    assert implicit.few_to_solve(spark, split, "song", 2)
+    assert not implicit.few_to_solve(spark, split, "user", 2)
