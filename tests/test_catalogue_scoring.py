@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cadenza.operators import recommend as scoring
 from cadenza.operators.explain import explain
 from cadenza.operators.recommend import held_out_percentiles, recommend
 from cadenza.plans import queries as q
@@ -82,3 +83,16 @@ def test_queries_on_stored_tables(spark, sf001):
     trained = {r[0] for r in split.where("not is_validation").select("song_id").distinct().collect()}
     assert not trained & set(cold) and trained | set(cold) == set(range(1, 1001))
     assert cold == {s: split.where(f"song_id = {s}").count() if n else 0 for s, n in cold.items()}
+
+
+def test_scores_leave_in_groups_of_bounded_size(spark, model, monkeypatch):
+    """More listeners make more groups, not larger tables of scores."""
+    x, y, _ = model
+    monkeypatch.setattr(scoring, "GROUP_PAIRS", 2 * SONGS)
+    groups, meet = [], scoring.Catalogue.meet
+    monkeypatch.setattr(scoring.Catalogue, "meet", lambda self, *rest: (groups.append(self.groups), meet(self, *rest))[1])
+    asked = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(x)], "qid long, x array<double>")
+    songs = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(y)], "id long, factors array<double>")
+    found = {(r.qid, r.cid): r.score for r in scoring.score_all(asked, songs, RANK).collect()}
+    assert found == {(u, s): v for (u, s), v in np.ndenumerate(x @ y.T)}
+    assert groups == [USERS // 2]
