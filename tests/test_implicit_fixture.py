@@ -55,6 +55,17 @@ def test_heavy_ids_are_split_and_give_the_same_factors(spark):
         np.testing.assert_allclose(split[k], plain[k], atol=1e-12)
 
 
+def test_few_ids_are_solved_without_sending_the_fixed_factors_to_them(spark, monkeypatch):
+    train, start, run = _cells(spark), _factors(spark, START), new_run_dir(spark, "fixture-few")
+    plain = _as_dict(implicit_step(train, start, "song", run + "/a", rank=2, reg=0.8))
+    monkeypatch.setattr(implicit, "few_to_solve", lambda *_: True)
+    monkeypatch.setattr(implicit, "in_blocks", None)
+    few = _as_dict(implicit_step(train, start, "song", run + "/b", rank=2, reg=0.8))
+    assert few.keys() == plain.keys()
+    for k in plain:
+        np.testing.assert_allclose(few[k], plain[k], atol=1e-12)
+
+
 def test_summed_partial_systems_and_block_errors_match_the_plain_ones(spark):
     """Made-up cells: heavy songs, listeners without factors, held-out cells."""
     draw = np.random.default_rng(5)
